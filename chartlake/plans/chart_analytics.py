@@ -316,7 +316,7 @@ SELECT t.id, al.release_date, f.first_chart_date, CAST(f.first_chart_date - al.r
 FROM ({_catalog.TRACK_DATA_SQL}) t JOIN f ON f.track_id = t.id
 LEFT JOIN ({_catalog.ALBUM_DATA_SQL}) al ON al.id = t.album_id
 """
-MISSING_CHART_DATES_SQL = """
+MISSING_CHART_DATES_SQL = r"""
 WITH w AS (SELECT CAST(d AS DATE) AS chart_date FROM generate_series(DATE '2021-01-07', DATE '2024-12-26', INTERVAL 7 DAY) g(d)),
 r AS (SELECT CAST(d AS DATE) - 2 AS chart_date FROM generate_series(DATE '2021-02-01', DATE '2025-01-01', INTERVAL 1 MONTH) g(d)),
 e AS (SELECT 'global_weekly' AS chart, NULL AS country_code, chart_date FROM w
@@ -334,7 +334,7 @@ p AS (SELECT DISTINCT
 SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.chart = e.chart
   AND p.country_code IS NOT DISTINCT FROM e.country_code AND p.chart_date = e.chart_date)
 """
-CHART_ROW_QUARANTINE_SQL = """
+CHART_ROW_QUARANTINE_SQL = r"""
 WITH l AS (SELECT DISTINCT ON (file_name, landed_at, line_number) * FROM chart_rows),
 c AS (SELECT *, CASE
     WHEN NOT (regexp_full_match(file_name, 'regional-(?:[^-/]+-weekly|global-daily)-[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv')
