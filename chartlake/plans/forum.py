@@ -186,3 +186,35 @@ u AS (SELECT CAST({SEOUL_SQL.format(c='created')} AS DATE) AS day, 'post' AS kin
 SELECT day, count(*) FILTER (WHERE kind = 'post'), count(*) FILTER (WHERE kind = 'comment')
 FROM u WHERE day IS NOT NULL GROUP BY day
 """
+
+
+def parent_links(spark: SparkSession, root: str) -> DataFrame:
+    """One parent link per distinct comment: its latest fetched row, ties to the smallest parent."""
+    comments = read_landed(spark, root, "forum_comments")
+    pick = F.min_by(F.struct("post_id", "parent_id"),
+                    F.struct((-F.unix_micros("fetched_at")).alias("k"), F.col("parent_id")))
+    return comments.groupBy("comment_id").agg(pick.alias("l")).select("comment_id", "l.post_id", "l.parent_id")
+
+
+def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Depth of every comment below its post (null for broken or cyclic chains)."""
+    from chartlake.operators.trees import resolve_chains
+
+    links = parent_links(spark, root)
+    depth = resolve_chains(links.select("comment_id", "parent_id")).select("comment_id", "depth")
+    return links.join(depth, "comment_id").select("comment_id", "post_id", "depth")
+
+
+def thread_reply_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Direct replies and all replies below every comment."""
+    from chartlake.operators.trees import resolve_chains
+
+    links = parent_links(spark, root)
+    chains = resolve_chains(links.select("comment_id", "parent_id"))
+    below = (chains.select(F.explode("ancestors").alias("comment_id"))
+             .groupBy("comment_id").agg(F.count("*").alias("descendants")))
+    direct = (links.filter(F.col("parent_id").startswith("t1_"))
+              .groupBy(F.expr("substring(parent_id, 4)").alias("comment_id")).agg(F.count("*").alias("direct_replies")))
+    return (links.select("comment_id").join(direct, "comment_id", "left").join(below, "comment_id", "left")
+            .select("comment_id", F.coalesce("direct_replies", F.lit(0)).cast("bigint").alias("direct_replies"),
+                    F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
