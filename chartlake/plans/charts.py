@@ -53,8 +53,11 @@ def cleaned_fields(days_as_weeks: bool = True) -> list[Column]:
 
 def global_weekly_lines(spark: SparkSession, root: str) -> DataFrame:
     """Kept landed lines of the global weekly chart, with ``chart_date``."""
-    lines = (read_landed(spark, root, "chart_rows")
-             .filter(F.col("file_name").startswith("regional-global-weekly-"))
+    return global_weekly_kept(read_landed(spark, root, "chart_rows"))
+
+
+def global_weekly_kept(rows: DataFrame) -> DataFrame:
+    lines = (rows.filter(F.col("file_name").startswith("regional-global-weekly-"))
              .withColumn("chart_date", _date_of(F.col("file_name"), GLOBAL_WEEKLY_FILE))
              .filter(F.col("chart_date").isNotNull()))
     return latest_landing(lines, ["chart_date"])
@@ -76,24 +79,35 @@ def market_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_weekly_lines(spark: SparkSession, root: str) -> DataFrame:
-    lines = (read_landed(spark, root, "chart_rows")
-             .filter(F.col("file_name").startswith("regional-"))
+    return country_weekly_kept(read_landed(spark, root, "chart_rows"), market_codes(spark, root))
+
+
+def country_weekly_kept(rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """Kept lines of allow-listed country charts; ``markets`` has ``country_code``."""
+    lines = (rows.filter(F.col("file_name").startswith("regional-"))
              .withColumn("country_code", F.upper(F.nullif(
                  F.regexp_extract("file_name", COUNTRY_WEEKLY_FILE, 1), F.lit(""))))
              .withColumn("chart_date", _date_of(F.col("file_name"), COUNTRY_WEEKLY_FILE, 2))
              .filter(F.col("country_code").isNotNull() & F.col("chart_date").isNotNull())
-             .join(market_codes(spark, root), "country_code", "left_semi"))
+             .join(markets, "country_code", "left_semi"))
     return latest_landing(lines, ["country_code", "chart_date"])
 
 
+def country_weekly_chart(lines: DataFrame) -> DataFrame:
+    return lines.select(*cleaned_fields(), "country_code", "chart_date")
+
+
 def country_weekly_chart_load(spark: SparkSession, root: str) -> DataFrame:
     """The country weekly chart table for allow-listed markets."""
-    return country_weekly_lines(spark, root).select(*cleaned_fields(), "country_code", "chart_date")
+    return country_weekly_chart(country_weekly_lines(spark, root))
 
 
 def global_daily_lines(spark: SparkSession, root: str) -> DataFrame:
-    lines = (read_landed(spark, root, "chart_rows")
-             .filter(F.col("file_name").startswith("regional-global-daily-"))
+    return global_daily_kept(read_landed(spark, root, "chart_rows"))
+
+
+def global_daily_kept(rows: DataFrame) -> DataFrame:
+    lines = (rows.filter(F.col("file_name").startswith("regional-global-daily-"))
              .withColumn("chart_day", _date_of(F.col("file_name"), GLOBAL_DAILY_FILE))
              .filter(F.col("chart_day").isNotNull()))
     return latest_landing(lines, ["chart_day"])
@@ -105,7 +119,11 @@ def global_yearly_chart_load(spark: SparkSession, root: str) -> DataFrame:
     The daily file's days-on-chart count becomes ``days_on_chart``;
     ``chart_date`` is a timestamp without zone at midnight.
     """
-    return global_daily_lines(spark, root).select(
+    return global_yearly_chart(global_daily_lines(spark, root))
+
+
+def global_yearly_chart(lines: DataFrame) -> DataFrame:
+    return lines.select(
         *cleaned_fields(days_as_weeks=False),
         F.col("chart_day").cast("timestamp_ntz").alias("chart_date"),
         parse_count("weeks_on_chart").alias("days_on_chart"))

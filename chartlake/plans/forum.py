@@ -73,10 +73,10 @@ def drop_tombstones(comments: DataFrame) -> DataFrame:
     return comments.filter(F.col("body").isNull() | ~F.col("body").isin(TOMBSTONES))
 
 
-def comment_rows(comments: DataFrame) -> DataFrame:
+def comment_rows(comments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return comments.select(
         F.col("listing").alias("type"), "post_id", clean_text("body").alias("body"),
-        epoch_to_local("created", FORUM_TZ).alias("created"))
+        epoch_to_local("created", FORUM_TZ).alias("created"), *extra)
 
 
 def kept_comments(comments: DataFrame) -> DataFrame:
