@@ -42,3 +42,19 @@ def tokens(c: Column | str) -> Column:
     """Lower-cased tokens of already cleaned text, split at white space, empties dropped."""
     parts = F.split(F.lower(_col(c)), SPACE_PATTERN)
     return F.filter(parts, lambda t: t != F.lit(""))
+
+
+def ngrams(toks: Column, k: int) -> Column:
+    """Space-joined runs of ``k`` consecutive tokens, in order (empty when too short).
+
+    Built from ``k`` shifted copies of the token array zipped together, so the
+    token expression is evaluated a fixed number of times per row rather than
+    once per position.
+    """
+    if k == 1:
+        return toks
+    n = F.size(toks)
+    shifted = [F.slice(toks, j + 1, F.greatest(n - j, F.lit(1))) for j in range(k)]
+    zipped = F.slice(F.arrays_zip(*shifted), 1, F.greatest(n - k + 1, F.lit(1)))
+    joined = F.transform(zipped, lambda s: F.concat_ws(" ", *[s[str(j)] for j in range(k)]))
+    return F.when(n >= k, joined).otherwise(F.array().cast("array<string>"))

@@ -57,7 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-                      tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+                      tol: float = 5e-8, max_rounds: int = 500) -> DataFrame:
     """Weighted PageRank with dangling mass spread uniformly; columns ``id, score``.
 
     ``edges`` holds each undirected edge once as ``src, dst, w``; it is used
@@ -76,17 +76,20 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
     nodes = _persist_round(nodes)
     directed = _persist_round(directed.join(out_w, "u").select("u", "v", (F.col("w") / F.col("wsum")).alias("p")))
     ranks = _persist_round(nodes.select("id", "W", F.lit(1.0 / n).alias("r")))
+    dangling = ranks.filter(F.col("W") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.filter(F.col("W") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         contrib = (directed.join(ranks.select(F.col("id").alias("u"), "r"), "u")
                    .groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         new = (ranks.join(contrib.withColumnRenamed("v", "id"), "id", "left")
-               .select("id", "W", "r", (F.lit((1 - damping) / n)
-                       + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("nr")))
+               .select("id", "W", (F.lit((1 - damping) / n)
+                       + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("nr"), "r"))
+        # Each round references the previous one twice, so the plan is cut every round.
         new = _persist_round(new)
-        delta = new.select(F.max(F.abs(F.col("nr") - F.col("r")) / F.col("nr"))).first()[0]
+        stats = new.agg(F.max(F.abs(F.col("nr") - F.col("r")) / F.col("nr")).alias("delta"),
+                        F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("nr"))), F.lit(0.0)).alias("dangling")).first()
         ranks = new.select("id", "W", F.col("nr").alias("r"))
-        if delta is None or delta < tol:
+        dangling = stats["dangling"]
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("id", F.col("r").alias("score"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.audio import AUDIO_8, scaled_audio
-from chartlake.functions.text import clean_text, tokens
+from chartlake.functions.text import clean_text, ngrams, tokens
 from chartlake.operators.topk import top_k_per_group
 from chartlake.plans.catalog import audio_data_load
 from chartlake.session import shared_dir
@@ -24,8 +24,7 @@ def shingle_sets(texts: DataFrame, text: str = "text") -> DataFrame:
     """Distinct runs of three consecutive tokens of cleaned, lower-cased text."""
     t = tokens(clean_text(text))
     with_tokens = texts.withColumn("_t", t).filter(F.size("_t") >= MIN_TOKENS)
-    starts = F.sequence(F.lit(0), F.size("_t") - SHINGLE)
-    shingles = F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice("_t", i + 1, SHINGLE), " ")))
+    shingles = F.array_distinct(ngrams(F.col("_t"), SHINGLE))
     return with_tokens.select("id", shingles.alias("shingles"))
 
 

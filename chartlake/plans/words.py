@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import STOP_WORDS, clean_text, tokens
+from chartlake.functions.text import STOP_WORDS, clean_text, ngrams, tokens
 from chartlake.plans.catalog_analytics import artist_latest
 from chartlake.plans.forum import forum_comments_load, forum_posts_load
 
@@ -51,9 +51,7 @@ def comment_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ngrams(toks: Column, k: int) -> Column:
-    starts = F.sequence(F.lit(0), F.size(toks) - k)
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(toks, i + 1, k), " "))
-    return F.when(F.size(toks) >= k, grams).otherwise(F.array().cast("array<string>"))
+    return ngrams(toks, k)
 
 
 def artist_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -72,12 +70,13 @@ def artist_mentions(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "artist_id string, name string, comments bigint, mentions bigint")
     bodies = forum_comments_load(spark, root).filter(F.col("body").isNotNull()).select(tokens("body").alias("t"))
     grams = F.concat(*[_ngrams(F.col("t"), k) for k in lengths])
-    occurrences = (bodies.select(grams.alias("g"))
-                   .select("g", F.posexplode("g").alias("pos", "gram"))
-                   .select("gram", (F.array_position("g", F.col("gram")) == F.col("pos") + 1).alias("first")))
+    grammed = bodies.select(grams.alias("g"))
+    occurrences = (grammed.select(F.explode("g").alias("gram"), F.lit(False).alias("first"))
+                   .unionByName(grammed.select(F.explode(F.array_distinct("g")).alias("gram"), F.lit(True).alias("first"))))
     return (occurrences.join(artists, "gram")
             .groupBy("artist_id", "name")
-            .agg(F.count(F.when(F.col("first"), 1)).alias("comments"), F.count("*").alias("mentions")))
+            .agg(F.count(F.when(F.col("first"), 1)).alias("comments"),
+                 F.count(F.when(~F.col("first"), 1)).alias("mentions")))
 
 
 SUMMARY_CAPACITY = 20000
