@@ -58,3 +58,12 @@ def ngrams(toks: Column, k: int) -> Column:
     zipped = F.slice(F.arrays_zip(*shifted), 1, F.greatest(n - k + 1, F.lit(1)))
     joined = F.transform(zipped, lambda s: F.concat_ws(" ", *[s[str(j)] for j in range(k)]))
     return F.when(n >= k, joined).otherwise(F.array().cast("array<string>"))
+
+
+def materialized(df, expr: Column, name: str):
+    """``df`` with ``expr`` computed once per row into column ``name``.
+
+    Generating the value (explode of a one-element array) keeps the optimizer
+    from copying an expensive expression into every place that uses it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

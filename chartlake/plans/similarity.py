@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.audio import AUDIO_8, scaled_audio
-from chartlake.functions.text import clean_text, ngrams, tokens
+from chartlake.functions.text import clean_text, materialized, ngrams, tokens
 from chartlake.operators.topk import top_k_per_group
 from chartlake.plans.catalog import audio_data_load
 from chartlake.session import shared_dir
@@ -23,7 +23,7 @@ BANDS, ROWS = 20, 5
 def shingle_sets(texts: DataFrame, text: str = "text") -> DataFrame:
     """Distinct runs of three consecutive tokens of cleaned, lower-cased text."""
     t = tokens(clean_text(text))
-    with_tokens = texts.withColumn("_t", t).filter(F.size("_t") >= MIN_TOKENS)
+    with_tokens = materialized(texts, t, "_t").filter(F.size("_t") >= MIN_TOKENS)
     shingles = F.array_distinct(ngrams(F.col("_t"), SHINGLE))
     return with_tokens.select("id", shingles.alias("shingles"))
 
@@ -121,7 +121,7 @@ def similar_tracks_by_audio(spark: SparkSession, root: str, k: int = NEIGHBOURS)
                 .select("q_id", F.col("track_id").alias("neighbor_id"), _distance("q_", "").alias("distance")))
         top = top_k_per_group(cand, ["q_id"], [F.col("distance").asc(), F.col("neighbor_id").asc()], k)
         if covers_all:
-            parts.append(top)
+            parts.append(top.checkpoint(eager=True))
             break
         stats = top.groupBy("q_id").agg(F.count("*").alias("n"), F.max("distance").alias("kth"))
         ok = stats.filter((F.col("n") == k) & (F.col("kth") < F.lit(width))).select("q_id")
@@ -131,6 +131,7 @@ def similar_tracks_by_audio(spark: SparkSession, root: str, k: int = NEIGHBOURS)
         if pending.isEmpty():
             break
         width *= 2
+    vectors.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

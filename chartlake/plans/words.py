@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.text import STOP_WORDS, clean_text, ngrams, tokens
+from chartlake.functions.text import STOP_WORDS, clean_text, materialized, ngrams, tokens
 from chartlake.plans.catalog_analytics import artist_latest
 from chartlake.plans.forum import forum_comments_load, forum_posts_load
 
@@ -68,9 +68,10 @@ def artist_mentions(spark: SparkSession, root: str) -> DataFrame:
     lengths = sorted(r["k"] for r in artists.select("k").distinct().collect())
     if not lengths:
         return spark.createDataFrame([], "artist_id string, name string, comments bigint, mentions bigint")
-    bodies = forum_comments_load(spark, root).filter(F.col("body").isNotNull()).select(tokens("body").alias("t"))
+    loaded = forum_comments_load(spark, root).filter(F.col("body").isNotNull()).select("body")
+    bodies = materialized(loaded, tokens("body"), "t").select("t")
     grams = F.concat(*[_ngrams(F.col("t"), k) for k in lengths])
-    grammed = bodies.select(grams.alias("g"))
+    grammed = materialized(bodies, grams, "g").select("g")
     occurrences = (grammed.select(F.explode("g").alias("gram"), F.lit(False).alias("first"))
                    .unionByName(grammed.select(F.explode(F.array_distinct("g")).alias("gram"), F.lit(True).alias("first"))))
     return (occurrences.join(artists, "gram")
