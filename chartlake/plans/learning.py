@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +19,19 @@ SEED = 7
 
 
 def cluster_tracks(vectors: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Assign each vector row to one of ``k`` k-means clusters; adds ``cluster`` and ``distance``."""
+    """Assign each vector row to one of ``k`` k-means clusters; adds ``cluster`` and ``distance``.
+
+    The model is fitted with Spark ML; assignment is a native expression over
+    the (few) fitted centres, so no model object travels with the tasks.
+    """
     assembled = VectorAssembler(inputCols=AUDIO_8, outputCol="features").transform(vectors)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=40).fit(assembled)
-    centers = model.clusterCenters()
-    center_cols = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-    scored = model.transform(assembled).withColumn("_c", F.get(center_cols, F.col("cluster")))
-    dist = F.sqrt(sum(((F.col(c) - F.get("_c", i)) ** 2 for i, c in enumerate(AUDIO_8)), F.lit(0.0)))
-    return scored.withColumn("distance", dist).drop("features", "_c")
+    dists = [F.struct(F.sqrt(sum(((F.col(c) - F.lit(float(centre[i]))) ** 2 for i, c in enumerate(AUDIO_8)),
+                                  F.lit(0.0))).alias("d"), F.lit(j).alias("j"))
+             for j, centre in enumerate(model.clusterCenters())]
+    best = F.array_min(F.array(*dists))
+    return vectors.withColumn("_b", best).withColumn("cluster", F.col("_b.j")).withColumn(
+        "distance", F.col("_b.d")).drop("_b")
 
 
 def audio_feature_clusters(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
@@ -49,13 +53,22 @@ def hit_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_and_score(labelled: DataFrame, seed: int = SEED) -> DataFrame:
-    """Fit a standardised logistic regression on ``label`` and score every row."""
+    """Fit a standardised logistic regression on ``label`` and score every row.
+
+    Fitting is distributed Spark ML; scoring is the logistic function of the
+    fitted coefficients as a native column expression.
+    """
     assembled = VectorAssembler(inputCols=AUDIO_8, outputCol="raw").transform(labelled)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100).fit(scaled)
-    out = model.transform(scaled)
-    return out.withColumn("score", vector_to_array("probability")[1]).drop("raw", "features", "rawPrediction",
-                                                                          "probability")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100).fit(
+        scaler.transform(assembled))
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    w, b = model.coefficients.toArray(), float(model.intercept)
+    margin = F.lit(b)
+    for i, c in enumerate(AUDIO_8):
+        if std[i] > 0:
+            margin = margin + F.lit(float(w[i])) * (F.col(c) - F.lit(float(mean[i]))) / F.lit(float(std[i]))
+    return labelled.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
 
 
 def hit_audio_classifier(spark: SparkSession, root: str) -> DataFrame:

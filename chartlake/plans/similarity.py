@@ -58,7 +58,8 @@ def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = THRE
     posts = read_landed(spark, root, "forum_posts")
     latest = (posts.groupBy("id")
               .agg(F.max_by("selftext", F.struct("fetched_at", F.length("selftext"))).alias("text")))
-    sets = shingle_sets(latest).cache()
+    shared_dir(spark)
+    sets = shingle_sets(latest).checkpoint(eager=True)
     bands = minhash_bands(sets)
     a, b = bands.alias("a"), bands.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))

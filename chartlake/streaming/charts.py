@@ -59,7 +59,7 @@ def apply_chart_batch(batch: DataFrame, batch_id: int, warehouse: str, markets:
 def ingest_chart_files(spark: SparkSession, landing_dir: str, markets_root: str, warehouse: str,
                        checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Process every chart-line file landed so far, then stop (restartable)."""
-    markets = market_codes(spark, markets_root).cache()
+    markets = market_codes(spark, markets_root)
     return (landed_stream(spark, landing_dir, "chart_rows", max_files).writeStream
             .foreachBatch(lambda df, i: apply_chart_batch(df, i, warehouse, markets))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
