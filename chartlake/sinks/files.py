@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Written for nulls so that empty strings and nulls both survive a round trip.
+NULL_TOKEN = "\\N"
+
+
 def land_csv(df: DataFrame, root: str, zone: str, date: str) -> str:
     """Write ``df`` as headed CSV into ``{root}/{zone}/{date}`` and return the folder.
 
-    Quotes inside fields are doubled so that the file reads back unchanged.
+    Quotes inside fields are doubled and nulls are written as ``NULL_TOKEN``,
+    so that the file reads back unchanged.
     """
     path = f"{root.rstrip('/')}/{zone}/{date}"
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("quoteAll", False).csv(path))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("nullValue", NULL_TOKEN).option("emptyValue", '""')
+       .csv(path))
     return path
 
 

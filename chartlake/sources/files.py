@@ -31,13 +31,15 @@ def scan_chart_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def scan_csv_by_name(spark: SparkSession, paths: str | list[str], ddl_columns: list[tuple[str, str]],
-                     multiline: bool = False) -> DataFrame:
+                     multiline: bool = False, null_value: str | None = None) -> DataFrame:
     """Headed CSV whose fields are bound by header name, then cast (null when unparsable).
 
     Columns absent from a file's header come back null.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).csv(paths))
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = reader.csv(paths)
     present = set(raw.columns)
     return raw.select([
         (F.col(f"`{name}`").try_cast(dtype) if name in present else F.lit(None).cast(dtype)).alias(name)

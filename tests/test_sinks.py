@@ -79,5 +79,7 @@ def test_chart_csv_round_trip(spark, tmp_path):
     folder = land_csv(lines, str(tmp_path), "raw", "2021-01-07")
     back = scan_chart_csv(spark, folder).select(*cleaned_fields()).first()
     assert back["artist_names"] == "A B, C" and back["track_name"] == "T" and back["streams"] == 10
-    named = scan_csv_by_name(spark, folder, [("streams", "string"), ("rank", "bigint"), ("days", "bigint")]).first()
+    named = scan_csv_by_name(spark, folder, [("streams", "string"), ("rank", "bigint"), ("days", "bigint"),
+                                             ("source", "string"), ("previous_rank", "string")], null_value="\\N").first()
+    assert named["source"] is None and named["previous_rank"] == ""
     assert named["streams"] == "10.0" and named["rank"] == 1 and named["days"] is None
