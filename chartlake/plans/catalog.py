@@ -45,13 +45,13 @@ def kpop_artist_docs(spark: SparkSession, root: str) -> DataFrame:
             .select("d.*"))
 
 
-def shred_artists(docs: DataFrame) -> DataFrame:
-    """Artist documents to the artist table columns."""
+def shred_artists(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Artist documents to the artist table columns (plus ``extra`` columns kept as they are)."""
     return docs.select(
         F.col("external_urls.spotify").alias("external_urls_spotify"),
         F.col("followers.href").alias("followers_href"),
         F.col("followers.total").alias("followers_total"),
-        "genres", "href", "id", "images", "name", "popularity", "type", "uri")
+        "genres", "href", "id", "images", "name", "popularity", "type", "uri", *extra)
 
 
 def artist_data_load(spark: SparkSession, root: str) -> DataFrame:

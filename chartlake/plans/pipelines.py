@@ -117,3 +117,52 @@ def load_forum_batch(spark: SparkSession, rows: DataFrame, kind: str, listing: s
     state = upsert_repeated_keys(target, typed, key, mode)
     write_version(state, table)
     return read_version(spark, table)
+
+
+def load_catalog_crawl(spark: SparkSession, root: str, landing_root: str, warehouse: str) -> None:
+    """One catalog run: land artist documents per id and day, then load the four tables.
+
+    Artist search hits of the K-pop genres are landed as one JSON document per
+    artist and day (the last fetch wins), read back with the explicit schema
+    and appended to the artist table, skipping days already loaded. Albums,
+    tracks and audio features of the latest crawl replace their tables.
+    """
+    from chartlake.plans.catalog import (album_data_load, audio_data_load, is_kpop, shred_artists,
+                                         track_data_load)
+    from chartlake.schemas import LANDED
+    from chartlake.sinks.files import land_json
+    from chartlake.sinks.tables import load_append, load_replace
+    from chartlake.sources.files import scan_json
+    from chartlake.sources.landed import read_landed
+
+    docs = read_landed(spark, root, "artist_docs").filter(is_kpop())
+    land_json(docs, landing_root, "artist", key="id", order=["fetched_at", "query_genre"])
+    ddl = LANDED["artist_docs"].replace(", land_date date", "")
+    landed = scan_json(spark, landing_root, "artist", None, ddl)
+    artists = shred_artists(landed, extra=("land_date",))
+    load_append(artists, f"{warehouse}/artist_data", "land_date")
+    load_replace(album_data_load(spark, root), f"{warehouse}/album_data")
+    load_replace(track_data_load(spark, root), f"{warehouse}/track_data")
+    load_replace(audio_data_load(spark, root), f"{warehouse}/audio_data")
+
+
+def run_hit_audio(spark: SparkSession, root: str, table: str, run_date: str) -> DataFrame:
+    """One weekly hit run: select up to 100 top-10 tracks as of ``run_date``, fail when
+    none qualify, and append their landed features stamped with ``recorded_at``."""
+    from chartlake.operators.checks import require_rows
+    from chartlake.plans.catalog import AUDIO_COLUMNS, feature_entries
+    from chartlake.plans.charts import global_weekly_chart_load
+    from chartlake.plans.hits import top_track_ids
+    from chartlake.sinks.tables import load_stamped
+    from chartlake.sources.landed import read_landed
+
+    day = dt.date.fromisoformat(run_date)
+    chart = global_weekly_chart_load(spark, root).filter(F.col("chart_date") <= F.lit(day))
+    selected = require_rows(top_track_ids(chart), f"hit selection for {run_date}").select(F.col("track_id").alias("id"))
+    lookups = read_landed(spark, root, "feature_lookups").filter(
+        (F.col("lookup") == "hits") & (F.col("land_date") == F.lit(day)))
+    entries = feature_entries(lookups).withColumn("id", F.col("f.id")).join(selected, "id", "left_semi")
+    rows = (entries.groupBy("id").agg(F.max_by(F.col("f"), F.struct("fetched_at", "pos")).alias("f"))
+            .select(*[F.col(f"f.{c}").alias(c) for c in AUDIO_COLUMNS]))
+    load_stamped(rows, table, "recorded_at", day)
+    return rows

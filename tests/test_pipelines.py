@@ -69,3 +69,32 @@ def test_forum_batch_rejects_unknown_listing(spark, odd, tmp_path):
     with pytest.raises(ValueError):
         load_forum_batch(spark, spark.read.parquet(f"{odd}/forum_posts.parquet"), "posts", "rising", "2024-01-01",
                          str(tmp_path), str(tmp_path / "t"))
+
+
+def test_catalog_crawl_appends_once_and_matches_tables(spark, odd, tmp_path):
+    from chartlake.plans import catalog
+    from chartlake.plans.pipelines import load_catalog_crawl
+    warehouse = str(tmp_path / "warehouse")
+    for _ in range(2):
+        load_catalog_crawl(spark, odd, str(tmp_path / "landing"), warehouse)
+    got = spark.read.parquet(f"{warehouse}/artist_data").drop("land_date")
+    want = catalog.artist_data_load(spark, odd)
+    cols = ["id", "name", "popularity", "followers_total", "followers_href"]
+    assert bag(got.collect(), cols) == bag(want.collect(), cols)
+    assert spark.read.parquet(f"{warehouse}/track_data").count() == catalog.track_data_load(spark, odd).count()
+
+
+def test_hit_run_stamps_and_fails_when_empty(spark, sf, tmp_path):
+    import pytest
+    from chartlake.operators.checks import EmptyInputError
+    from chartlake.plans import hits
+    from chartlake.plans.pipelines import run_hit_audio
+    snap = hits.hit_audio_snapshot(spark, sf)
+    day = str(snap.select(F.min("recorded_at")).first()[0])
+    table = str(tmp_path / "hits")
+    run_hit_audio(spark, sf, table, day)
+    got = spark.read.parquet(table).collect()
+    want = snap.filter(F.col("recorded_at") == day).collect()
+    assert bag(got, ["id", "energy", "recorded_at"]) == bag(want, ["id", "energy", "recorded_at"])
+    with pytest.raises(EmptyInputError):
+        run_hit_audio(spark, sf, table, "1999-01-01")
