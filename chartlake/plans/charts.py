@@ -51,9 +51,21 @@ def cleaned_fields(days_as_weeks: bool = True) -> list[Column]:
     ]
 
 
-def global_weekly_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Kept landed lines of the global weekly chart, with ``chart_date``."""
-    return global_weekly_kept(read_landed(spark, root, "chart_rows"))
+def dated_from(rows: DataFrame, prefix: str, since) -> DataFrame:
+    """Lines of files ``{prefix}{date}.csv`` dated ``since`` or later, as a pushable string range.
+
+    The date follows a fixed prefix in ``yyyy-mm-dd`` form, so string order is
+    date order and the bound can skip Parquet row groups by their statistics.
+    """
+    if since is None:
+        return rows
+    return rows.filter(F.col("file_name") >= F.lit(f"{prefix}{since}"))
+
+
+def global_weekly_lines(spark: SparkSession, root: str, since=None) -> DataFrame:
+    """Kept landed lines of the global weekly chart, with ``chart_date`` (from ``since`` on)."""
+    rows = dated_from(read_landed(spark, root, "chart_rows"), "regional-global-weekly-", since)
+    return global_weekly_kept(rows)
 
 
 def global_weekly_kept(rows: DataFrame) -> DataFrame:
@@ -67,9 +79,9 @@ def global_weekly_chart(lines: DataFrame) -> DataFrame:
     return lines.select(*cleaned_fields(), "chart_date")
 
 
-def global_weekly_chart_load(spark: SparkSession, root: str) -> DataFrame:
+def global_weekly_chart_load(spark: SparkSession, root: str, since=None) -> DataFrame:
     """The global weekly chart table: every chart date from its latest landing."""
-    return global_weekly_chart(global_weekly_lines(spark, root))
+    return global_weekly_chart(global_weekly_lines(spark, root, since))
 
 
 def market_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +114,9 @@ def country_weekly_chart_load(spark: SparkSession, root: str) -> DataFrame:
     return country_weekly_chart(country_weekly_lines(spark, root))
 
 
-def global_daily_lines(spark: SparkSession, root: str) -> DataFrame:
-    return global_daily_kept(read_landed(spark, root, "chart_rows"))
+def global_daily_lines(spark: SparkSession, root: str, since=None) -> DataFrame:
+    rows = dated_from(read_landed(spark, root, "chart_rows"), "regional-global-daily-", since)
+    return global_daily_kept(rows)
 
 
 def global_daily_kept(rows: DataFrame) -> DataFrame:
@@ -113,13 +126,13 @@ def global_daily_kept(rows: DataFrame) -> DataFrame:
     return latest_landing(lines, ["chart_day"])
 
 
-def global_yearly_chart_load(spark: SparkSession, root: str) -> DataFrame:
+def global_yearly_chart_load(spark: SparkSession, root: str, since=None) -> DataFrame:
     """The long-history global chart: monthly samples of the daily chart.
 
     The daily file's days-on-chart count becomes ``days_on_chart``;
     ``chart_date`` is a timestamp without zone at midnight.
     """
-    return global_yearly_chart(global_daily_lines(spark, root))
+    return global_yearly_chart(global_daily_lines(spark, root, since))
 
 
 def global_yearly_chart(lines: DataFrame) -> DataFrame:

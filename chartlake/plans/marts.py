@@ -48,12 +48,14 @@ def country_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS
 
 def global_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Global weekly chart of the last year."""
-    return trailing_months(src_chart(global_weekly_chart_load(spark, root)), 12, as_of)
+    since = months_before(as_of, 12)
+    return trailing_months(src_chart(global_weekly_chart_load(spark, root, since)), 12, as_of)
 
 
 def global_yearly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Monthly samples of the global daily chart, last six years."""
-    return trailing_months(src_chart(global_yearly_chart_load(spark, root)), 72, as_of)
+    since = months_before(as_of, 72)
+    return trailing_months(src_chart(global_yearly_chart_load(spark, root, since)), 72, as_of)
 
 
 def kpop_artist_summary(spark: SparkSession, root: str) -> DataFrame:

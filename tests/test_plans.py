@@ -35,3 +35,8 @@ def test_chart_scan_prunes_columns_and_pushes_file_filter(spark, sf, capsys):
     text = plan_text(dashboard.streams_by_week(spark, sf), capsys)
     assert "StringStartsWith(file_name,regional-global-weekly-)" in text
     assert "source:string" not in text
+
+
+def test_trailing_window_reaches_the_scan(spark, sf, capsys):
+    text = plan_text(marts.global_weekly_chart_summary(spark, sf), capsys)
+    assert "GreaterThanOrEqual(file_name,regional-global-weekly-2023-12-31)" in text
