@@ -31,7 +31,6 @@ def _shingles(text):
 
 
 def test_near_duplicates_recall_and_precision(spark, sf):
-    from chartlake.plans.forum import clean_text  # noqa: F401
     sets = {r["id"]: set(r["shingles"]) for r in similarity.shingle_sets(
         spark.read.parquet(f"{sf}/forum_posts.parquet").groupBy("id")
         .agg(F.max_by("selftext", F.struct("fetched_at", F.length("selftext"))).alias("text"))).collect()}
