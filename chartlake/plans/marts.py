@@ -41,43 +41,81 @@ def src_chart(chart: DataFrame, with_peak: bool = True) -> DataFrame:
                         F.to_date("chart_date").alias("chart_date"))
 
 
-def country_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Country weekly charts of the last year."""
-    return trailing_months(src_chart(country_weekly_chart_load(spark, root), with_peak=False), 12, as_of)
+RAW_LOADS = {
+    "country_weekly_chart": country_weekly_chart_load,
+    "global_weekly_chart": global_weekly_chart_load,
+    "global_yearly_chart": global_yearly_chart_load,
+    "artist_data": artist_data_load,
+    "track_data": track_data_load,
+    "audio_data": audio_data_load,
+    "global_famous_audio_data": hit_audio_snapshot,
+}
+DATED = {"global_weekly_chart", "global_yearly_chart"}
 
 
-def global_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Global weekly chart of the last year."""
-    since = months_before(as_of, 12)
-    return trailing_months(src_chart(global_weekly_chart_load(spark, root, since)), 12, as_of)
+class LandedTables:
+    """Raw tables computed from the landed data on demand."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-def global_yearly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Monthly samples of the global daily chart, last six years."""
-    since = months_before(as_of, 72)
-    return trailing_months(src_chart(global_yearly_chart_load(spark, root, since)), 72, as_of)
+    def get(self, name: str, since: dt.date | None = None) -> DataFrame:
+        if since is not None and name in DATED:
+            return RAW_LOADS[name](self.spark, self.root, since)
+        return RAW_LOADS[name](self.spark, self.root)
 
 
-def kpop_artist_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The artist table as loaded: one row per artist and crawl."""
-    return src_kpop_artist(artist_data_load(spark, root))
+class StoredTables:
+    """Raw tables as written by :func:`store_raw_tables` (charts partitioned by date)."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
 
-def global_chart_history(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct global chart appearances, daily samples and weekly charts together."""
-    return (src_chart(global_yearly_chart_load(spark, root))
-            .unionByName(src_chart(global_weekly_chart_load(spark, root))).distinct())
+    def get(self, name: str, since: dt.date | None = None) -> DataFrame:
+        df = self.spark.read.parquet(f"{self.folder}/{name}")
+        if name == "global_yearly_chart":
+            df = df.withColumn("chart_date", F.col("chart_date").cast("timestamp_ntz"))
+        return df
 
 
-def kpop_artist_track_chart_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalog track with its primary artist and its global chart appearances."""
-    track = src_kpop_track(track_data_load(spark, root)).withColumnRenamed("name", "track_name")
-    artist = src_kpop_artist(artist_data_load(spark, root)).select(
+def store_raw_tables(spark: SparkSession, root: str, folder: str) -> StoredTables:
+    """Load every raw table the marts read once, charts partitioned by chart date."""
+    for name, load in RAW_LOADS.items():
+        df = load(spark, root)
+        writer = df.write.mode("overwrite")
+        if name.endswith("_chart"):
+            writer = writer.partitionBy("chart_date")
+        writer.parquet(f"{folder.rstrip('/')}/{name}")
+    return StoredTables(spark, folder)
+
+
+def country_weekly_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    return trailing_months(src_chart(t.get("country_weekly_chart"), with_peak=False), 12, as_of)
+
+
+def global_weekly_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    since = months_before(as_of, 12)
+    return trailing_months(src_chart(t.get("global_weekly_chart", since)), 12, as_of)
+
+
+def global_yearly_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    since = months_before(as_of, 72)
+    return trailing_months(src_chart(t.get("global_yearly_chart", since)), 72, as_of)
+
+
+def kpop_artist_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    return src_kpop_artist(t.get("artist_data"))
+
+
+def kpop_artist_track_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    track = src_kpop_track(t.get("track_data")).withColumnRenamed("name", "track_name")
+    artist = src_kpop_artist(t.get("artist_data")).select(
         F.col("id").alias("a_id"), F.col("name").alias("artist_name"),
         F.col("genres").alias("artist_genres"), F.col("followers_total").alias("artist_followers"),
         F.col("popularity").alias("artist_popularity"))
-    chart = global_chart_history(spark, root).select(
-        F.col("track_id").alias("c_track_id"), "streams", "peak_rank", "rank", "chart_date")
+    history = (src_chart(t.get("global_yearly_chart")).unionByName(src_chart(t.get("global_weekly_chart")))
+               .distinct())
+    chart = history.select(F.col("track_id").alias("c_track_id"), "streams", "peak_rank", "rank", "chart_date")
     joined = (track.join(artist, track["artist_id"] == artist["a_id"], "left")
               .join(chart, F.col("id") == F.col("c_track_id"), "left"))
     return joined.select(
@@ -85,50 +123,88 @@ def kpop_artist_track_chart_summary(spark: SparkSession, root: str) -> DataFrame
         "artist_popularity", "track_name", "streams", "peak_rank", "rank", "chart_date").distinct()
 
 
-def kpop_audio_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled audio features of catalog tracks, one row per country chart appearance."""
-    ids = track_data_load(spark, root).select("id")
-    audio = audio_data_load(spark, root).select("id", *scaled_audio())
-    chart = country_weekly_chart_load(spark, root).select(
+def kpop_audio_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    ids = t.get("track_data").select("id")
+    audio = t.get("audio_data").select("id", *scaled_audio())
+    chart = t.get("country_weekly_chart").select(
         F.col("track_id").alias("id"), "country_code", "artist_names", "track_name")
     return (ids.join(audio, "id").join(chart, "id")
             .select("country_code", "artist_names", "track_name", "acousticness", "danceability",
                     "energy", "liveness", "loudness", "speechiness", "tempo", "valence"))
 
 
+def popular_audio_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    return t.get("global_famous_audio_data").select("id", *scaled_audio())
+
+
+def popular_kpop_audio_summary_of(t, as_of: str = AS_OF) -> DataFrame:
+    ids = t.get("track_data").select("id")
+    return popular_audio_summary_of(t).join(ids, "id", "left_semi")
+
+
+def country_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Country weekly charts of the last year."""
+    return country_weekly_chart_summary_of(LandedTables(spark, root), as_of)
+
+
+def global_weekly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Global weekly chart of the last year."""
+    return global_weekly_chart_summary_of(LandedTables(spark, root), as_of)
+
+
+def global_yearly_chart_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Monthly samples of the global daily chart, last six years."""
+    return global_yearly_chart_summary_of(LandedTables(spark, root), as_of)
+
+
+def kpop_artist_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The artist table as loaded: one row per artist and crawl."""
+    return kpop_artist_summary_of(LandedTables(spark, root))
+
+
+def kpop_artist_track_chart_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog track with its primary artist and its global chart appearances."""
+    return kpop_artist_track_chart_summary_of(LandedTables(spark, root))
+
+
+def kpop_audio_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled audio features of catalog tracks, one row per country chart appearance."""
+    return kpop_audio_summary_of(LandedTables(spark, root))
+
+
 def popular_audio_summary(spark: SparkSession, root: str) -> DataFrame:
     """Scaled audio features of global hits, one row per weekly hit snapshot."""
-    return hit_audio_snapshot(spark, root).select("id", *scaled_audio())
+    return popular_audio_summary_of(LandedTables(spark, root))
 
 
 def popular_kpop_audio_summary(spark: SparkSession, root: str) -> DataFrame:
     """The hit audio rows whose track is in the catalog (membership only)."""
-    ids = track_data_load(spark, root).select("id")
-    return popular_audio_summary(spark, root).join(ids, "id", "left_semi")
+    return popular_kpop_audio_summary_of(LandedTables(spark, root))
 
 
 MARTS = {
-    "country_weekly_chart_summary": lambda s, r, a: country_weekly_chart_summary(s, r, a),
-    "global_weekly_chart_summary": lambda s, r, a: global_weekly_chart_summary(s, r, a),
-    "global_yearly_chart_summary": lambda s, r, a: global_yearly_chart_summary(s, r, a),
-    "kpop_artist_summary": lambda s, r, a: kpop_artist_summary(s, r),
-    "kpop_artist_track_chart_summary": lambda s, r, a: kpop_artist_track_chart_summary(s, r),
-    "kpop_audio_summary": lambda s, r, a: kpop_audio_summary(s, r),
-    "popular_audio_summary": lambda s, r, a: popular_audio_summary(s, r),
-    "popular_kpop_audio_summary": lambda s, r, a: popular_kpop_audio_summary(s, r),
+    "country_weekly_chart_summary": country_weekly_chart_summary_of,
+    "global_weekly_chart_summary": global_weekly_chart_summary_of,
+    "global_yearly_chart_summary": global_yearly_chart_summary_of,
+    "kpop_artist_summary": kpop_artist_summary_of,
+    "kpop_artist_track_chart_summary": kpop_artist_track_chart_summary_of,
+    "kpop_audio_summary": kpop_audio_summary_of,
+    "popular_audio_summary": popular_audio_summary_of,
+    "popular_kpop_audio_summary": popular_kpop_audio_summary_of,
 }
 
 
 def materialize_marts(spark: SparkSession, root: str, out: str, as_of: str = AS_OF) -> DataFrame:
-    """Write every mart as a new version of its own table and report row counts.
+    """Load the raw tables once, then write every mart as a new version of its own table.
 
     Rows are counted while writing (no second pass). A mart whose write fails
     keeps its previous version current.
     """
+    tables = store_raw_tables(spark, root, f"{out.rstrip('/')}/_raw")
     counts = []
     for name, build in MARTS.items():
         seen = Observation(name)
-        write_version(build(spark, root, as_of).observe(seen, F.count(F.lit(1)).alias("rows")),
+        write_version(build(tables, as_of).observe(seen, F.count(F.lit(1)).alias("rows")),
                       f"{out.rstrip('/')}/{name}")
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "mart string, rows bigint")

@@ -1,7 +1,7 @@
 import pytest
 
 from chartlake.plans import dashboard, marts
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, normalize
 
 CASES = [
     (marts.country_weekly_chart_summary, marts.COUNTRY_WEEKLY_CHART_SUMMARY_SQL),
@@ -50,6 +50,19 @@ def test_trailing_window_keeps_dates_from_cutoff(spark, sf, job, sql, months):
 
 
 def test_build_marts_counts_each_mart(spark, odd):
-    report = {r["mart"]: r["rows"] for r in marts.build_marts(spark, odd).collect()}
+    report = {r["mart"]: r["rows"] for r in marts.build_marts(spark, odd, as_of="2022-02-25").collect()}
     assert set(report) == set(marts.MARTS)
-    assert report["kpop_artist_summary"] == marts.kpop_artist_summary(spark, odd).count()
+    landed = marts.LandedTables(spark, odd)
+    for name, build in marts.MARTS.items():
+        assert report[name] == build(landed, "2022-02-25").count(), name
+
+
+def test_marts_from_stored_tables_equal_landed(spark, odd, tmp_path):
+    from collections import Counter
+    stored = marts.store_raw_tables(spark, odd, str(tmp_path / "raw"))
+    landed = marts.LandedTables(spark, odd)
+    for name in ["kpop_artist_track_chart_summary", "global_yearly_chart_summary", "kpop_audio_summary"]:
+        build = marts.MARTS[name]
+        a = Counter(tuple(normalize(v) for v in r) for r in build(stored, "2022-02-25").collect())
+        b = Counter(tuple(normalize(v) for v in r) for r in build(landed, "2022-02-25").collect())
+        assert a == b and sum(a.values()) > 0, name
