@@ -88,6 +88,27 @@ def artist_rank_trend(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("change", F.col("previous_best") - F.col("best_rank")))
 
 
+def artist_chart_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per global weekly chart, each catalog artist's streams and share of the chart's streams.
+
+    A track counts for the artist credited first on it in the catalog. Only
+    artists with at least one charting track that week appear.
+    """
+    from chartlake.plans.charts import global_weekly_chart_load
+
+    chart = global_weekly_chart_load(spark, root)
+    totals = chart.groupBy("chart_date").agg(F.sum("streams").alias("chart_streams"))
+    owners = (track_data_load(spark, root)
+              .select(F.col("id").alias("track_id"), primary_artist_id("artists").alias("artist_id"))
+              .filter(F.col("artist_id").isNotNull()))
+    per_artist = (chart.join(owners, "track_id").groupBy("chart_date", "artist_id").agg(
+        F.count_distinct("track_id").alias("tracks"),
+        F.coalesce(F.sum("streams"), F.lit(0)).cast("bigint").alias("streams")))
+    return (per_artist.join(totals, "chart_date")
+            .select("chart_date", "artist_id", "tracks", "streams",
+                    F.when(F.col("chart_streams") != 0, F.col("streams") / F.col("chart_streams")).alias("share")))
+
+
 COHORTS = ["global_hits", "kpop_hits", "kpop_charting"]
 
 
@@ -186,3 +207,13 @@ au AS (SELECT id, {_m._AUDIO_SCALED_SQL} FROM ({_catalog.AUDIO_DATA_SQL}))
 SELECT artist_id, count(*), {_AVG8} FROM t JOIN au USING (id)
 WHERE artist_id IN (SELECT id FROM ({_catalog.ARTIST_DATA_SQL})) GROUP BY artist_id
 """
+ARTIST_CHART_SHARE_SQL = f"""
+WITH c AS ({_m._charts.GLOBAL_WEEKLY_CHART_SQL}),
+t AS (SELECT id AS track_id, replace(artists[1].id, '"', '') AS artist_id FROM ({_catalog.TRACK_DATA_SQL})
+      WHERE artists[1].id IS NOT NULL),
+tot AS (SELECT chart_date, sum(streams) AS s FROM c GROUP BY chart_date),
+a AS (SELECT chart_date, artist_id, count(DISTINCT c.track_id) AS tracks, coalesce(sum(streams), 0) AS streams
+      FROM c JOIN t USING (track_id) GROUP BY ALL)
+SELECT a.chart_date, artist_id, tracks, streams, CASE WHEN tot.s <> 0 THEN streams / tot.s END
+FROM a JOIN tot USING (chart_date)
+"""

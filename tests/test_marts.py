@@ -22,6 +22,7 @@ CASES = [
     (dashboard.artist_rank_trend, dashboard.ARTIST_RANK_TREND_SQL),
     (dashboard.cohort_audio_comparison, dashboard.COHORT_AUDIO_COMPARISON_SQL),
     (dashboard.artist_audio_profile, dashboard.ARTIST_AUDIO_PROFILE_SQL),
+    (dashboard.artist_chart_share, dashboard.ARTIST_CHART_SHARE_SQL),
 ]
 
 
