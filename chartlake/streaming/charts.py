@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chartlake.functions.chart import file_date, parse_count
-from chartlake.plans.charts import (COUNTRY_WEEKLY_FILE, GLOBAL_DAILY_FILE, country_weekly_chart,
+from chartlake.plans.charts import (country_weekly_chart,
                                     country_weekly_kept, global_daily_kept, global_weekly_chart,
                                     global_weekly_kept, global_yearly_chart, market_codes)
 from chartlake.schemas import LANDED
@@ -167,6 +167,3 @@ def chart_totals_batch(lines: DataFrame) -> DataFrame:
     return (newest.groupBy(*keys).agg(F.first("landings").alias("landings"), F.count("*").alias("rows"),
                                       F.sum("streams").alias("total_streams")))
 
-
-__all__ = ["ingest_chart_files", "read_chart_tables", "stream_chart_totals", "chart_totals_batch",
-           "chart_tables_union", "COUNTRY_WEEKLY_FILE", "GLOBAL_DAILY_FILE"]

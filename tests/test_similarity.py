@@ -1,7 +1,6 @@
 import itertools
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from chartlake.functions.audio import AUDIO_8
@@ -23,12 +22,6 @@ def test_similar_tracks_are_exact(spark, sf):
         assert all(abs(d - wd) < 1e-9 for (_, _, d), (wd, _) in zip(rows, want))
 
 
-def _shingles(text):
-    import re
-    from tests.test_words import python_tokens
-    t = python_tokens(text)
-    return None if len(t) < 20 else {" ".join(t[i:i + 3]) for i in range(len(t) - 2)}
-
 
 def test_near_duplicates_recall_and_precision(spark, sf):
     sets = {r["id"]: set(r["shingles"]) for r in similarity.shingle_sets(
