@@ -74,7 +74,10 @@ def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = THRE
 
 NEIGHBOURS = 5
 GRID_DIMS = ["acousticness", "danceability", "energy"]
-GRID_WIDTH = 0.05
+# Starting cells hold about this many tracks on average (sized from the data), and never
+# narrower than MIN_WIDTH.
+TRACKS_PER_CELL = 64
+MIN_WIDTH = 1e-3
 
 
 def audio_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +93,9 @@ def _distance(prefix_a: str, prefix_b: str) -> Column:
 def similar_tracks_by_audio(spark: SparkSession, root: str, k: int = NEIGHBOURS) -> DataFrame:
     """Exact k nearest tracks of every track by Euclidean distance of scaled features.
 
-    Tracks are bucketed on a grid over three features. A query compares
+    Tracks are bucketed on a grid over three features, with cells sized from
+    the number of tracks and their spread so that a cell holds a bounded
+    number of tracks on average. A query compares
     itself with the tracks in its own and the neighbouring cells (an
     equi-join on cell ids); any track outside them is more than one cell
     width away in some feature, so when the k-th distance found is below the
@@ -100,14 +105,16 @@ def similar_tracks_by_audio(spark: SparkSession, root: str, k: int = NEIGHBOURS)
     """
     shared_dir(spark)
     vectors = audio_vectors(spark, root).cache()
-    spans = vectors.agg(*[(F.max(c) - F.min(c)).alias(c) for c in GRID_DIMS]).first()
-    if spans is None or spans[0] is None:
+    spans = vectors.agg(F.count("*").alias("n"), *[(F.max(c) - F.min(c)).alias(c) for c in GRID_DIMS]).first()
+    if spans is None or spans["n"] == 0:
         return spark.createDataFrame([], "track_id string, position int, neighbor_id string, distance double")
-    spread = max(float(x) for x in spans)
+    extents = [max(float(spans[c]), MIN_WIDTH) for c in GRID_DIMS]
+    spread = max(extents)
+    volume = extents[0] * extents[1] * extents[2]
     pending = vectors.select("track_id")
     parts = []
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    width = GRID_WIDTH
+    width = max(MIN_WIDTH, (volume * TRACKS_PER_CELL / spans["n"]) ** (1.0 / len(GRID_DIMS)))
     while True:
         covers_all = width > spread
         cell = [F.floor(F.col(c) / F.lit(width)).cast("bigint") for c in GRID_DIMS]
