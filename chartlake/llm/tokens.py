@@ -21,8 +21,11 @@ from tokenizers import Tokenizer
 #: The characters of Unicode's White_Space property.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Remembered entries of a worker, about 100 MB; what comes later is encoded each time it occurs.
-MEMO_ENTRIES = 400_000
+#: A word of Latin letters after at most one space, and stops that may follow it.
+WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+STOPS = ".,;:!?"
+#: Remembered entries of a worker, about 300 MB; what comes later is encoded each time it occurs.
+MEMO_ENTRIES = 1_500_000
 #: Texts that are turned into one output batch.
 BATCH_TEXTS = 500
 
@@ -59,22 +62,18 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._specials = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self._of_piece = _Memo(self._merge)
-        self._of_chunk = _Memo(self._encode_chunk)
-
-    def _merge(self, piece: str) -> bytes:
-        """Ids of one pre-token, written in the byte-level alphabet."""
-        return np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+        self._ids = _Memo(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if self._specials and self._specials.search(chunk):
-            return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)
-        return b"".join([self._of_piece[piece] for piece, _ in pieces])
+        # Letters and a tail of stops are pre-tokens apart, so words need no second entry for each stop.
+        word = chunk.rstrip(STOPS)
+        if word and len(word) < len(chunk) and WORD.fullmatch(word):
+            return self._ids[word] + self._ids[chunk[len(word):]]
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._of_chunk.__getitem__, CHUNK.findall(text)))
+        return b"".join(map(self._ids.__getitem__, CHUNK.findall(text)))
 
     def pretokens(self, chunk: str) -> tuple[str, ...]:
         """The pre-tokens of a chunk as they stand in the text; a special string is one of its own."""
