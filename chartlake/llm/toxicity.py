@@ -31,18 +31,22 @@ GRAMS = (3, 4, 5)
 BUCKETS = 1 << 20
 DIMENSIONS = 4
 ROUNDS, STEP, GAIN, DECAY, EASE = 80, 1.0, 40.0, 0.03, 1e-3
+#: Log odds of a text without any known n-gram. They are fixed, so that only words can make a text toxic.
+NEUTRAL = -2.0
 #: N-grams that stand in fewer training texts are left out.
 LEAST_TEXTS = 8
+#: Words whose n-grams are listed together; this bounds the memory it takes.
+WORDS_AT_ONCE = 20_000
 #: Word scores that a worker remembers.
 MEMO_WORDS = 1_000_000
 _FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
 class Model(NamedTuple):
-    """Scores of the hashed n-grams, and what is added to a text's mean."""
+    """Scores of the hashed n-grams, and the log odds of a text of which nothing is known."""
 
     grams: np.ndarray
-    bias: float
+    neutral: float = NEUTRAL
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +72,9 @@ def word_scores(grams: np.ndarray, words: list[str]) -> np.ndarray:
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
-    """Fit on whole texts; both labels weigh the same. Without texts of both labels every score is their share."""
+    """Fit on whole texts; both labels weigh the same. Without texts of both labels nothing is learned."""
     if len(texts) == 0 or toxic.min() == toxic.max():
-        share = np.clip(np.mean(toxic) if len(texts) else 0.0, 0.01, 0.99)
-        return Model(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
+        return Model(np.zeros(BUCKETS, np.float32))
     number: dict[str, int] = {}
     text_of, word_of, weight = [], [], []
     for i, text in enumerate(texts):
@@ -80,7 +83,11 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
         word_of.append(np.fromiter((number.setdefault(w, len(number)) for w in counts), np.int32, len(counts)))
         weight.append(np.fromiter(counts.values(), np.float32, len(counts)) / max(1, counts.total()))
     text_of, word_of, weight = map(np.concatenate, (text_of, word_of, weight))
-    owner, bucket = subwords(list(number))
+    names = list(number)
+    parts = [(owner.astype(np.int32) + i, bucket) for i in range(0, len(names), WORDS_AT_ONCE)
+             for owner, bucket in [subwords(names[i:i + WORDS_AT_ONCE])]]
+    owner, bucket = (np.concatenate(p) for p in zip(*parts, strict=True))
+    del parts, names
     share = (1 / np.bincount(owner, minlength=len(number))).astype(np.float32)
     known = np.bincount(bucket, np.bincount(word_of)[owner], BUCKETS)[bucket] >= LEAST_TEXTS
     owner, bucket = owner[known], bucket[known]
@@ -88,25 +95,25 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     rng = np.random.default_rng(seed)
     table = np.zeros((DIMENSIONS, BUCKETS), np.float32)  # what is never seen stays neutral
     softmax = rng.normal(0, 1, (2, DIMENSIONS)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    parameters = [table, softmax, bias]
+    neutral = np.array([[0], [NEUTRAL]], np.float32)
+    parameters = [table, softmax]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     target = np.stack([toxic == 0, toxic == 1]).astype(np.float32)
     balance = (target / target.sum(1, keepdims=True)).sum(0) / 2
     for step in range(1, ROUNDS + 1):
         means = np.stack([np.bincount(text_of, weight * (np.bincount(owner, row[bucket], len(number)) * share)[word_of],
                                       len(texts)) for row in table])
-        logits = GAIN * softmax @ means + bias[:, None]
+        logits = GAIN * softmax @ means + neutral
         odds = np.exp(logits - logits.max(0))
         error = (odds / odds.sum(0) - target) * balance
         back = GAIN * softmax.T @ error
         slopes = [np.stack([np.bincount(bucket, (np.bincount(word_of, weight * row[text_of], len(number)) * share)[owner],
-                                        BUCKETS) for row in back]), GAIN * error @ means.T, error.sum(1)]
+                                        BUCKETS) for row in back]), GAIN * error @ means.T]
         for parameter, (mean, square), slope in zip(parameters, moments, slopes, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             parameter -= STEP * ((mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + EASE) + DECAY * parameter)
-    return Model((GAIN * (softmax[1] - softmax[0]) @ table).astype(np.float32), float(bias[1] - bias[0]))
+    return Model((GAIN * (softmax[1] - softmax[0]) @ table).astype(np.float32))
 
 
 class Scorer:
@@ -124,7 +131,7 @@ class Scorer:
         if new:
             self.known.update(zip(new, word_scores(self.model.grams, new).tolist(), strict=True))
         means = np.array([sum(map(self.known.__getitem__, words)) / max(1, len(words)) for words in split])
-        return 1 / (1 + np.exp(-np.clip(means + self.model.bias, -60, 60)))
+        return 1 / (1 + np.exp(-np.clip(means + self.model.neutral, -60, 60)))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
