@@ -83,14 +83,17 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
         word_of.append(np.fromiter((number.setdefault(w, len(number)) for w in counts), np.int32, len(counts)))
         weight.append(np.fromiter(counts.values(), np.float32, len(counts)) / max(1, counts.total()))
     text_of, word_of, weight = map(np.concatenate, (text_of, word_of, weight))
-    names = list(number)
-    parts = [(owner.astype(np.int32) + i, bucket) for i in range(0, len(names), WORDS_AT_ONCE)
-             for owner, bucket in [subwords(names[i:i + WORDS_AT_ONCE])]]
+    names, texts_with, seen, parts = list(number), np.bincount(word_of), np.zeros(BUCKETS), []
+    listed = np.empty(len(names), np.int64)
+    for i in range(0, len(names), WORDS_AT_ONCE):
+        owner, bucket = subwords(names[i:i + WORDS_AT_ONCE])
+        listed[i:i + WORDS_AT_ONCE] = np.bincount(owner)
+        seen += np.bincount(bucket, texts_with[owner + i], BUCKETS)
+        parts.append(((owner + i).astype(np.int32), bucket))
+    parts = [(owner[known], bucket[known]) for owner, bucket in parts for known in [seen[bucket] >= LEAST_TEXTS]]
     owner, bucket = (np.concatenate(p) for p in zip(*parts, strict=True))
+    share = (1 / listed).astype(np.float32)
     del parts, names
-    share = (1 / np.bincount(owner, minlength=len(number))).astype(np.float32)
-    known = np.bincount(bucket, np.bincount(word_of)[owner], BUCKETS)[bucket] >= LEAST_TEXTS
-    owner, bucket = owner[known], bucket[known]
 
     rng = np.random.default_rng(seed)
     table = np.zeros((DIMENSIONS, BUCKETS), np.float32)  # what is never seen stays neutral
@@ -136,10 +139,13 @@ class Scorer:
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """A model of the labelled rows of ``docs``: at most ``TRAINED_TOXIC`` and ``TRAINED_CLEAN`` of them."""
-    labelled = docs.filter("text is not null").select("doc_id", "text").join(
-        labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    rows = [r for label, most in ((1, TRAINED_TOXIC), (0, TRAINED_CLEAN))
-            for r in labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()]
+    labelled = docs.filter("text is not null").select("doc_id").distinct().join(
+        labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    chosen = [labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+              for label, most in ((1, TRAINED_TOXIC), (0, TRAINED_CLEAN))]
+    # Only ids are sorted; the texts of the chosen ones alone come to the driver.
+    rows = (docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+            .select("text", "toxic").collect())
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
 
 
