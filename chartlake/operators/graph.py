@@ -23,7 +23,7 @@ def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
             .unionByName(edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component) where component is the smallest vertex id of its component.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014),
@@ -33,7 +33,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     e = both_directions(edges).filter(F.col("u") != F.col("v")).distinct()
     e = _persist_round(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to u's smallest neighbour (or u).
         m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (e.join(m, "u").filter(F.col("v") > F.col("u"))
@@ -62,7 +62,7 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
 
     ``edges`` holds each undirected edge once as ``src, dst, w``; it is used
     in both directions. Iterates until the largest relative change of a score
-    is below ``tol``.
+    is below ``tol``; raises RuntimeError if ``max_rounds`` are not enough.
     """
     spark = vertices.sparkSession
     n = vertices.count()
@@ -91,6 +91,8 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not settled to {tol} in {max_rounds} rounds")
     return ranks.select("id", F.col("r").alias("score"))
 
 

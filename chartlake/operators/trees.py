@@ -17,7 +17,7 @@ from chartlake.session import shared_dir
 OPEN, DONE, BROKEN = "open", "done", "broken"
 
 
-def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(links: DataFrame) -> DataFrame:
     """Resolve parent chains of ``links(comment_id, parent_id)`` (one row per comment).
 
     Returns ``comment_id, depth, ancestors``: depth below the post (null when
@@ -37,7 +37,7 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
                  F.when(F.col("exists"), F.array(F.col("target"))).otherwise(F.array().cast("array<string>"))
                   .alias("seg")))
     nodes = nodes.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         moving = nodes.filter(F.col("nxt").isNotNull())
         still = nodes.filter(F.col("nxt").isNull())
         t = nodes.select(F.col("id").alias("nxt"), F.col("nxt").alias("t_nxt"), F.col("dist").alias("t_dist"),

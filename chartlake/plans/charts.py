@@ -90,18 +90,20 @@ def market_codes(spark: SparkSession, root: str) -> DataFrame:
             .select(F.upper("code").alias("country_code")).distinct())
 
 
-def country_weekly_lines(spark: SparkSession, root: str) -> DataFrame:
-    return country_weekly_kept(read_landed(spark, root, "chart_rows"), market_codes(spark, root))
+def country_weekly_lines(spark: SparkSession, root: str, since=None) -> DataFrame:
+    return country_weekly_kept(read_landed(spark, root, "chart_rows"), market_codes(spark, root), since)
 
 
-def country_weekly_kept(rows: DataFrame, markets: DataFrame) -> DataFrame:
-    """Kept lines of allow-listed country charts; ``markets`` has ``country_code``."""
+def country_weekly_kept(rows: DataFrame, markets: DataFrame, since=None) -> DataFrame:
+    """Kept lines of allow-listed country charts (from ``since`` on); ``markets`` has ``country_code``."""
     lines = (rows.filter(F.col("file_name").startswith("regional-"))
              .withColumn("country_code", F.upper(F.nullif(
                  F.regexp_extract("file_name", COUNTRY_WEEKLY_FILE, 1), F.lit(""))))
              .withColumn("chart_date", _date_of(F.col("file_name"), COUNTRY_WEEKLY_FILE, 2))
              .filter(F.col("country_code").isNotNull() & F.col("chart_date").isNotNull())
              .join(markets, "country_code", "left_semi"))
+    if since is not None:  # older charts are dropped before their landings are compared
+        lines = lines.filter(F.col("chart_date") >= F.lit(since))
     return latest_landing(lines, ["country_code", "chart_date"])
 
 
@@ -109,9 +111,9 @@ def country_weekly_chart(lines: DataFrame) -> DataFrame:
     return lines.select(*cleaned_fields(), "country_code", "chart_date")
 
 
-def country_weekly_chart_load(spark: SparkSession, root: str) -> DataFrame:
+def country_weekly_chart_load(spark: SparkSession, root: str, since=None) -> DataFrame:
     """The country weekly chart table for allow-listed markets."""
-    return country_weekly_chart(country_weekly_lines(spark, root))
+    return country_weekly_chart(country_weekly_lines(spark, root, since))
 
 
 def global_daily_lines(spark: SparkSession, root: str, since=None) -> DataFrame:

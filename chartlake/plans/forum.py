@@ -206,14 +206,15 @@ def comment_thread_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def thread_reply_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Direct replies and all replies below every comment."""
+    """Direct replies and all replies below every comment; a comment that is its own parent is no reply."""
     from chartlake.operators.trees import resolve_chains
 
     links = parent_links(spark, root)
     chains = resolve_chains(links.select("comment_id", "parent_id"))
     below = (chains.select(F.explode("ancestors").alias("comment_id"))
              .groupBy("comment_id").agg(F.count("*").alias("descendants")))
-    direct = (links.filter(F.col("parent_id").startswith("t1_"))
+    own = F.concat(F.lit("t1_"), F.col("comment_id"))
+    direct = (links.filter(F.col("parent_id").startswith("t1_") & (F.col("parent_id") != own))
               .groupBy(F.expr("substring(parent_id, 4)").alias("comment_id")).agg(F.count("*").alias("direct_replies")))
     return (links.select("comment_id").join(direct, "comment_id", "left").join(below, "comment_id", "left")
             .select("comment_id", F.coalesce("direct_replies", F.lit(0)).cast("bigint").alias("direct_replies"),

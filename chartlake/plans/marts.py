@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake.functions.audio import scaled_audio
 from chartlake.functions.dates import months_before
@@ -50,7 +51,7 @@ RAW_LOADS = {
     "audio_data": audio_data_load,
     "global_famous_audio_data": hit_audio_snapshot,
 }
-DATED = {"global_weekly_chart", "global_yearly_chart"}
+DATED = {"country_weekly_chart", "global_weekly_chart", "global_yearly_chart"}
 
 
 class LandedTables:
@@ -68,11 +69,11 @@ class LandedTables:
 class StoredTables:
     """Raw tables as written by :func:`store_raw_tables` (charts partitioned by date)."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, StructType]):
+        self.spark, self.folder, self.schemas = spark, folder.rstrip("/"), schemas
 
     def get(self, name: str, since: dt.date | None = None) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.folder}/{name}")
+        df = self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}")
         if name == "global_yearly_chart":
             df = df.withColumn("chart_date", F.col("chart_date").cast("timestamp_ntz"))
         return df
@@ -80,17 +81,20 @@ class StoredTables:
 
 def store_raw_tables(spark: SparkSession, root: str, folder: str) -> StoredTables:
     """Load every raw table the marts read once, charts partitioned by chart date."""
+    schemas = {}
     for name, load in RAW_LOADS.items():
         df = load(spark, root)
+        schemas[name] = df.schema
         writer = df.write.mode("overwrite")
         if name.endswith("_chart"):
             writer = writer.partitionBy("chart_date")
         writer.parquet(f"{folder.rstrip('/')}/{name}")
-    return StoredTables(spark, folder)
+    return StoredTables(spark, folder, schemas)
 
 
 def country_weekly_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:
-    return trailing_months(src_chart(t.get("country_weekly_chart"), with_peak=False), 12, as_of)
+    since = months_before(as_of, 12)
+    return trailing_months(src_chart(t.get("country_weekly_chart", since), with_peak=False), 12, as_of)
 
 
 def global_weekly_chart_summary_of(t, as_of: str = AS_OF) -> DataFrame:

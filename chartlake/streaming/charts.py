@@ -85,8 +85,9 @@ def read_chart_tables(spark: SparkSession, warehouse: str) -> DataFrame:
     def table(name: str, ddl: str) -> DataFrame:
         path = f"{warehouse}/{name}"
         if exists(spark, path):
-            return spark.read.parquet(path)
+            return spark.read.schema(ddl).parquet(path)  # also of a table to which nothing has been written yet
         return spark.createDataFrame([], ddl)
+
     yearly = table("global_yearly_chart", f"{TABLES['global_yearly_chart']}, chart_day date").drop("chart_day")
     return chart_tables_union(table("global_weekly_chart", TABLES["global_weekly_chart"]),
                               table("country_weekly_chart", TABLES["country_weekly_chart"]), yearly)

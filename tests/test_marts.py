@@ -67,3 +67,18 @@ def test_marts_from_stored_tables_equal_landed(spark, odd, tmp_path):
         a = Counter(tuple(normalize(v) for v in r) for r in build(stored, "2022-02-25").collect())
         b = Counter(tuple(normalize(v) for v in r) for r in build(landed, "2022-02-25").collect())
         assert a == b and sum(a.values()) > 0, name
+
+
+def test_marts_without_any_daily_chart(spark, tmp_path, odd):
+    """Made-up landing in which one kind of chart has not arrived."""
+    import shutil
+
+    from tests.conftest import TABLES
+
+    for name in TABLES:
+        if name != "chart_rows":
+            shutil.copy(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    rows = spark.read.parquet(f"{odd}/chart_rows.parquet")
+    rows.filter("file_name not like '%daily%'").write.parquet(str(tmp_path / "chart_rows.parquet"))
+    stored = marts.store_raw_tables(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert marts.global_yearly_chart_summary_of(stored, "2024-12-31").isEmpty()

@@ -60,7 +60,7 @@ def test_depth_and_replies_match_brute_force(spark, request, which):
     assert got == {c: (post[c], depth[c]) for c in post}
     direct = defaultdict(int)
     for c, _, p in links:
-        if p and p.startswith("t1_"):
+        if p and p.startswith("t1_") and p[3:] != c:
             direct[p[3:]] += 1
     counts = {r["comment_id"]: (r["direct_replies"], r["descendants"])
               for r in forum.thread_reply_counts(spark, folder).collect()}
