@@ -89,14 +89,27 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
         owner, bucket = subwords(names[i:i + WORDS_AT_ONCE])
         listed[i:i + WORDS_AT_ONCE] = np.bincount(owner)
         seen += np.bincount(bucket, texts_with[owner + i], BUCKETS)
-        parts.append(((owner + i).astype(np.int32), bucket))
-    parts = [(owner[known], bucket[known]) for owner, bucket in parts for known in [seen[bucket] >= LEAST_TEXTS]]
-    owner, bucket = (np.concatenate(p) for p in zip(*parts, strict=True))
+        parts.append((slice(i, i + len(listed[i:i + WORDS_AT_ONCE])), owner.astype(np.int32), bucket))
+    learned = np.flatnonzero(seen >= LEAST_TEXTS)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[learned] = np.arange(len(learned))
+    for i, (words, owner, bucket) in enumerate(parts):
+        known = place[bucket] >= 0
+        parts[i] = words, owner[known], place[bucket[known]]
     share = (1 / listed).astype(np.float32)
-    del parts, names
+    del names
+
+    def of_words(row: np.ndarray) -> np.ndarray:
+        """The mean over each word's n-grams."""
+        return np.concatenate([np.bincount(o, row[b], w.stop - w.start) for w, o, b in parts]) * share
+
+    def of_grams(row: np.ndarray) -> np.ndarray:
+        """What the n-grams of all words receive from them."""
+        row = row * share
+        return sum(np.bincount(b, row[w][o], len(learned)) for w, o, b in parts)
 
     rng = np.random.default_rng(seed)
-    table = np.zeros((DIMENSIONS, BUCKETS), np.float32)  # what is never seen stays neutral
+    table = np.zeros((DIMENSIONS, len(learned)), np.float32)
     softmax = rng.normal(0, 1, (2, DIMENSIONS)).astype(np.float32)
     neutral = np.array([[0], [NEUTRAL]], np.float32)
     parameters = [table, softmax]
@@ -104,19 +117,19 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     target = np.stack([toxic == 0, toxic == 1]).astype(np.float32)
     balance = (target / target.sum(1, keepdims=True)).sum(0) / 2
     for step in range(1, ROUNDS + 1):
-        means = np.stack([np.bincount(text_of, weight * (np.bincount(owner, row[bucket], len(number)) * share)[word_of],
-                                      len(texts)) for row in table])
+        means = np.stack([np.bincount(text_of, weight * of_words(row)[word_of], len(texts)) for row in table])
         logits = GAIN * softmax @ means + neutral
         odds = np.exp(logits - logits.max(0))
         error = (odds / odds.sum(0) - target) * balance
         back = GAIN * softmax.T @ error
-        slopes = [np.stack([np.bincount(bucket, (np.bincount(word_of, weight * row[text_of], len(number)) * share)[owner],
-                                        BUCKETS) for row in back]), GAIN * error @ means.T]
+        slopes = [np.stack([of_grams(np.bincount(word_of, weight * row[text_of], len(number))) for row in back]), GAIN * error @ means.T]
         for parameter, (mean, square), slope in zip(parameters, moments, slopes, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             parameter -= STEP * ((mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + EASE) + DECAY * parameter)
-    return Model((GAIN * (softmax[1] - softmax[0]) @ table).astype(np.float32))
+    grams = np.zeros(BUCKETS, np.float32)  # what was not learned stays neutral
+    grams[learned] = GAIN * (softmax[1] - softmax[0]) @ table
+    return Model(grams)
 
 
 class Scorer:
