@@ -8,6 +8,7 @@ summed.
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,8 +25,9 @@ HELD = 100_000
 TOKEN_LIMIT = 512
 
 
+@functools.cache
 def _frequencies(tokenizer: str):
-    """A function from a text to its pre-tokens and their frequencies."""
+    """A function from a text to its pre-tokens and their frequencies; a worker keeps it and what it remembers."""
     pretokens = _Memo(encoder(tokenizer).pretokens)
 
     def count(text: str | None) -> dict[str, int]:

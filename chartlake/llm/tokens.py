@@ -77,6 +77,9 @@ class ByteLevelEncoder:
 
     def pretokens(self, chunk: str) -> tuple[str, ...]:
         """The pre-tokens of a chunk as they stand in the text; a special string is one of its own."""
+        word = chunk.rstrip(STOPS)
+        if WORD.fullmatch(word):
+            return (word, chunk[len(word):]) if len(word) < len(chunk) else (word,)
         found = []
         for part in self._specials.split(chunk) if self._specials else (chunk,):
             if part in self.added:
