@@ -89,8 +89,8 @@ def encoded_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
         own, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             rows, columns = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = memoryview(own.encode(text or "") + end)
+            for row, found in enumerate(own.encode(batch["text"].to_pylist())):
+                ids = memoryview(found + end)
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     rows.append(row)
                     columns.append((piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))

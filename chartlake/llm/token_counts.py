@@ -1,63 +1,56 @@
 """Token counts of whole texts without token ids.
 
-Byte-level BPE merges bytes within pre-tokens only, so a text has as many tokens
-as its pre-tokens have pieces. The pieces of every distinct pre-token are counted
-once, the counts are joined to the pre-token frequencies of each document, and
-summed.
+A text is cut into pre-tokens, runs of other characters with the white space before
+them, whose pieces do not depend on their neighbours. The pieces of every distinct
+pre-token are counted once, the counts are joined to the pre-token frequencies of
+each document, and summed.
 """
 
 from __future__ import annotations
 
-import functools
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.tables import default_tokenizer, read_table, save
-from chartlake.llm.tokens import CHUNK, _Memo, encoder
+from chartlake.llm.tokens import CHUNK, encoder, slices
 
-#: The most frequent pre-tokens, whose counts every task holds; all others are joined by a
-#: shuffle. This is how the hot keys of the join are treated and does not alter the result.
-HELD = 100_000
+#: The most frequent pre-tokens, whose counts every task holds (about 30 MB); all others are joined
+#: by a shuffle. This is how the hot keys of the join are treated and does not alter the result.
+HELD = 200_000
+#: Distinct pre-tokens that a task sums up before it hands them on.
+SUMMED = 500_000
 TOKEN_LIMIT = 512
 
 
-@functools.cache
-def _frequencies(tokenizer: str):
-    """A function from a text to its pre-tokens and their frequencies; a worker keeps it and what it remembers."""
-    pretokens = _Memo(encoder(tokenizer).pretokens)
-
-    def count(text: str | None) -> dict[str, int]:
-        found: dict[str, int] = {}
-        for chunk, n in Counter(CHUNK.findall(text or "")).items():
-            for pretoken in pretokens[chunk]:
-                found[pretoken] = found.get(pretoken, 0) + n
-        return found
-
-    return count
-
-
 def pretoken_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(pretoken, frequency, pieces) of every distinct pre-token of all texts, as a written table."""
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = _frequencies(tokenizer)
-        for batch in batches:
-            total: Counter[str] = Counter()
-            for text in batch["text"]:
-                total.update(count(text))
-            yield pd.DataFrame({"pretoken": list(total), "frequency": list(total.values())})
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter[str] = Counter()
+
+        def summed() -> pa.RecordBatch:
+            made = pa.RecordBatch.from_arrays(
+                [pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["pretoken", "frequency"])
+            total.clear()
+            return made
+
+        for batch in slices(batches):
+            for text in batch["text"].to_pylist():
+                total.update(CHUNK.findall(text or ""))
+            if len(total) > SUMMED:
+                yield summed()
+        yield summed()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = encoder(tokenizer).tokenizer
         for batch in batches:
-            encoded = own.encode_batch_fast(batch["pretoken"].tolist(), add_special_tokens=False)
-            yield batch.assign(pieces=[len(e) for e in encoded])
+            yield batch.assign(pieces=[len(ids) // 4 for ids in encoder(tokenizer).encode_chunks(batch["pretoken"].tolist())])
 
-    found = (docs.select("text").mapInPandas(distinct, "pretoken string, frequency bigint")
+    found = (docs.select("text").mapInArrow(distinct, "pretoken string, frequency bigint")
              .groupBy("pretoken").agg(F.sum("frequency").alias("frequency")))
     return save(found.mapInPandas(pieces, "pretoken string, frequency bigint, pieces int"), "pretokens")
 
@@ -71,32 +64,36 @@ def count_tokens(docs: DataFrame, tokenizer: str, held: int = HELD) -> DataFrame
     frequent = table.orderBy(F.desc("frequency"), "pretoken").limit(held)
     known = docs.sparkSession.sparkContext.broadcast({r["pretoken"]: r["pieces"] for r in frequent.collect()})
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count, pieces = _frequencies(tokenizer), known.value
-        for batch in batches:
-            sums, rest = [], []
-            for text in batch.pop("text"):
-                total, others = 0, []
-                for pretoken, n in count(text).items():
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = known.value
+        for batch in slices(batches):
+            sums, ends, others, times = [], [0], [], []
+            for text in batch["text"].to_pylist():
+                total = 0
+                for pretoken, n in Counter(CHUNK.findall(text or "")).items():
                     if pretoken in pieces:
                         total += n * pieces[pretoken]
                     else:
-                        others.append((pretoken, n))
+                        others.append(pretoken)
+                        times.append(n)
                 sums.append(total)
-                rest.append(others)
-            yield batch.assign(n_tokens=sums, rest=rest)
+                ends.append(len(others))
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, kind))
+                     for x, kind in ((others, pa.string()), (times, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(sums, pa.int64()), *lists],
+                                             ["doc_id", "n_bytes", "n_tokens", "others", "times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    text = F.coalesce("text", F.lit(""))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes")
     counted = save(
-        docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), "text")
-        .mapInPandas(split, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, "
-                            "rest array<struct<pretoken:string, n:bigint>>")
+        docs.select("doc_id", n_bytes, "text")
+        .mapInArrow(split, f"doc_id {kind}, n_bytes bigint, n_tokens bigint, others array<string>, times array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "token-sums")
-    rare = (counted.select("row", F.explode("rest").alias("r")).select("row", "r.pretoken", "r.n")
+    rare = (counted.select("row", F.explode(F.arrays_zip("others", "times")).alias("r"))
+            .select("row", F.col("r.others").alias("pretoken"), F.col("r.times").alias("n"))
             .join(table.select("pretoken", "pieces"), "pretoken")
             .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("more")))
-    return counted.drop("rest").join(rare, "row", "left").select(
+    return counted.drop("others", "times").join(rare, "row", "left").select(
         "doc_id", "n_bytes", (F.col("n_tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
 
 

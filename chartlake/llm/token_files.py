@@ -37,7 +37,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> D
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            ids = [own.encode(text or "") + end for text in batch["text"].to_pylist()]
+            ids = [x + end for x in own.encode(batch["text"].to_pylist())]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])

@@ -3,7 +3,8 @@
 Byte-level BPE cuts a text into pre-tokens before it merges bytes, and a cut
 always falls before white space that follows other characters. A text can thus be
 split there into chunks, and the ids of a chunk do not depend on its neighbours.
-Most chunks recur, so each worker encodes a chunk once and remembers its ids.
+Most chunks recur, so each worker encodes a chunk once and remembers its ids; those
+that a batch of texts adds are encoded in one go.
 """
 
 from __future__ import annotations
@@ -21,28 +22,14 @@ from tokenizers import Tokenizer
 #: The characters of Unicode's White_Space property.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: A word of Latin letters after at most one space, and stops that may follow it.
-WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
-STOPS = ".,;:!?"
-#: Remembered entries of a worker, about 300 MB; what comes later is encoded each time it occurs.
+#: Remembered chunks of a worker, about 300 MB; when there are more, it starts anew.
 MEMO_ENTRIES = 1_500_000
+#: New chunks that one call of the library encodes together.
+CHUNKS_AT_ONCE = 2000
 #: Texts that are turned into one output batch.
 BATCH_TEXTS = 500
 
 
-class _Memo(dict):
-    """Remembers what ``compute`` returns, up to a number of entries."""
-
-    def __init__(self, compute, entries: int = MEMO_ENTRIES):
-        self.compute, self.entries = compute, entries
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) < self.entries:
-            self[key] = value
-        return value
-
-
 class ByteLevelEncoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -60,33 +47,45 @@ class ByteLevelEncoder:
                 or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens", []))):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self._specials = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self._ids = _Memo(self._encode_chunk)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        # Letters and a tail of stops are pre-tokens apart, so words need no second entry for each stop.
-        word = chunk.rstrip(STOPS)
-        if word and len(word) < len(chunk) and WORD.fullmatch(word):
-            return self._ids[word] + self._ids[chunk[len(word):]]
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._ids.__getitem__, CHUNK.findall(text)))
-
-    def pretokens(self, chunk: str) -> tuple[str, ...]:
-        """The pre-tokens of a chunk as they stand in the text; a special string is one of its own."""
-        word = chunk.rstrip(STOPS)
-        if WORD.fullmatch(word):
-            return (word, chunk[len(word):]) if len(word) < len(chunk) else (word,)
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        # A special string keeps its neighbours apart, so it can stand between chunks that are encoded together.
+        self._between = next(((s, i) for s, i in added.items() if not any(_overlap(s, t) for t in added)), None)
+        self._ids: dict[str, bytes] = {}
+
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, without remembering them."""
         found = []
-        for part in self._specials.split(chunk) if self._specials else (chunk,):
-            if part in self.added:
-                found.append(part)
-            elif part:
-                found += [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
-        return tuple(found)
+        for start in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = chunks[start:start + CHUNKS_AT_ONCE]
+            text, mark = self._between or ("", None)
+            joined = text.join(some)
+            if text and joined.count(text) == len(some) - 1:
+                ids = self._encode(joined)
+                ends = (4 * np.flatnonzero(ids == mark)).tolist()
+                data = ids.tobytes()
+                found += [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(data)], strict=True)]
+            else:
+                found += [self._encode(chunk).tobytes() for chunk in some]
+        return found
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        cut = [CHUNK.findall(text or "") for text in texts]
+        new = set().union(*cut).difference(self._ids)
+        if len(self._ids) + len(new) > MEMO_ENTRIES:
+            self._ids.clear()
+            new = set().union(*cut)
+        new = list(new)
+        self._ids.update(zip(new, self.encode_chunks(new), strict=True))
+        return [b"".join(map(self._ids.__getitem__, chunks)) for chunks in cut]
+
+
+def _overlap(a: str, b: str) -> bool:
+    """Whether the end of one string is the beginning of the other; a string's overlap with its whole self aside."""
+    return any(x.startswith(y[i:]) for x, y in ((a, b), (b, a)) for i in range(1, len(y)))
 
 
 @functools.cache

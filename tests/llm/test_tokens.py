@@ -37,10 +37,17 @@ def docs(spark):
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" \n\t'sd12,.\x1c\x85　​<|endoftext|>é"), st.characters(exclude_categories=["Cs"]))))
 def test_chunks_encode_like_whole_texts(text):
-    ids = np.frombuffer(encoder(PATH).encode(text), "<u4").tolist()
+    ids = np.frombuffer(encoder(PATH).encode([text])[0], "<u4").tolist()
     assert ids == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_chunks_encoded_together_stay_apart():
+    chunks = [" a", "b", "x<|endoftext|>", " <|endof", "text|>", "  ", "'s"]
+    for some in (chunks, [c for c in chunks if "<|endoftext|>" not in c], []):
+        assert encoder(PATH).encode_chunks(some) == [
+            np.array(LIBRARY.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in some]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         encoder(os.path.join(os.path.dirname(PATH), "word_bpe_49k.json"))
