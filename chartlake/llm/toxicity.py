@@ -151,14 +151,14 @@ class Scorer:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model of the labelled rows of ``docs``: at most ``TRAINED_TOXIC`` and ``TRAINED_CLEAN`` of them."""
+    """A model of the labelled ids of ``docs``: at most ``TRAINED_TOXIC`` and ``TRAINED_CLEAN`` of them, with one text each."""
     labelled = docs.filter("text is not null").select("doc_id").distinct().join(
         labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     chosen = [labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
               for label, most in ((1, TRAINED_TOXIC), (0, TRAINED_CLEAN))]
-    # Only ids are sorted; the texts of the chosen ones alone come to the driver.
+    # Only ids are sorted; one text of each chosen id comes to the driver, however often the id repeats.
     rows = (docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .select("text", "toxic").collect())
+            .groupBy("doc_id", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).collect())
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from chartlake.llm import toxicity
 from chartlake.llm.toxicity import Scorer, fit, score, train, without_toxic
 
 
@@ -55,3 +56,13 @@ def test_without_labels_or_rows(spark):
     assert {r.score < 0.5 for r in score(docs, fit(docs, labels.limit(0))).collect()} == {True}
     assert {r.score < 0.5 for r in score(docs, fit(docs, labels)).collect()} == {True}
     assert without_toxic(docs.limit(0), labels).isEmpty()
+
+
+def test_an_id_that_repeats_gives_one_text_to_the_training(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: sorted(zip(texts, toxic.tolist(), strict=True)))
+    rows = [(1, f"often {i}") for i in range(200)] + [(2, "once"), (3, "not labelled"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    trained = fit(docs, labels)
+    assert [(text.split()[0], label) for text, label in trained] == [("often", 1), ("once", 0)]
+    assert trained == fit(docs.repartition(5), labels)
