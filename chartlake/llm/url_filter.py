@@ -46,15 +46,27 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string, verdict:string>"))
 
 
+def parent_steps(hosts: DataFrame) -> DataFrame:
+    """(src, dst) once for each step from a ``host`` up to its domain of two labels; numeric addresses have no parents."""
+    labels = F.split("host", r"\.")
+    above = lambda n: F.array_join(F.slice("labels", F.col("up") + n, F.size("labels")), ".")
+    return (hosts.filter(~F.col("host").rlike(r"^[0-9.]+(:[0-9]*)?$")).select(labels.alias("labels")).filter(F.size("labels") > 2)
+            .select("labels", F.explode(F.sequence(F.lit(1), F.size("labels") - 2)).alias("up"))
+            .select(above(0).alias("src"), above(1).alias("dst")).filter(F.col("dst").rlike(r".\..")).distinct())
+
+
 def host_edges(pages: DataFrame) -> DataFrame:
-    """(src, dst, weight) of links between different hosts; ``pages`` has host and html."""
+    """(src, dst, weight) of links between different hosts and of the steps between all hosts and their parent domains.
+
+    ``pages`` has host and html.
+    """
     links = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("url"))
-    linked = links.select(F.col("host").alias("src"), host_and_path(F.col("url"))[0].alias("dst"))
-    hosts = pages.select("host").distinct()
-    parent = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("dst"))
-    both = parent.union(parent.select("dst", "src"))
+    linked = save(links.select(F.col("host").alias("src"), host_and_path(F.col("url"))[0].alias("dst"))
+                  .groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight")), "host-links")
+    parent = save(parent_steps(pages.select("host").union(linked.select("dst")).distinct()), "parent-domains")
+    both = parent.union(parent.select("dst", "src")).withColumn("weight", F.lit(1.0))
     return linked.union(both).filter("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(
-        F.count("*").cast("double").alias("weight"))
+        F.sum("weight").alias("weight"))
 
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from chartlake.llm.html_text import extract_text, render
-from chartlake.llm.url_filter import RULES, judge_urls
+from chartlake.llm.url_filter import RULES, judge_urls, parent_steps
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -39,3 +39,19 @@ def test_rules_come_before_links(spark):
         10: (None, "allow"), 11: (None, "allow"), 12: (None, "allow"), 13: (None, "allow"), 14: (None, "block")}
     assert (found[1].host, found[1].path) == ("www.example.org", "/es/a") and (found[13].host, found[13].path) == ("org", "")
     assert found[7].trust > 0 and found[8].distrust > 0 and (found[11].host, found[12].host) == ("", "")
+
+
+def test_scores_travel_through_domains_without_pages(spark):
+    rules = [("bad.net", "/b", "block"), ("good.org", "/", "allow"), ("10.9.0.1", "/b", "block")]
+    rows = [(1, "http://bad.net/b", None), (2, "http://www.x.bad.net/a", None), (3, "http://a.b.c.bad.net/a", None),
+            (4, "http://good.org/", '<a href="http://www.y.linked.net/">l</a>'), (5, "http://linked.net/", None),
+            (6, "http://10.9.0.1/b", None), (7, "http://10.8.0.1/a", None)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert {i: r.verdict for i, r in found.items()} == {
+        1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
+    assert found[5].trust > 0 and found[7].distrust == 0
+
+
+def test_each_step_to_a_parent_domain_is_made_once(spark):
+    hosts = spark.createDataFrame([("www.x.example.com",), ("x.example.com",), ("example.com",), ("com",), ("",)], "host string")
+    assert sorted(map(tuple, parent_steps(hosts).collect())) == [("www.x.example.com", "x.example.com"), ("x.example.com", "example.com")]
