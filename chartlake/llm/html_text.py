@@ -20,8 +20,13 @@ from chartlake.llm.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is not shown.
-UNSEEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "textarea",
-          "select", "audio", "video", "canvas"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "audio",
+          "video", "canvas"}
+#: Start tags that leave an open head open.
+HEAD_PARTS = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template",
+              "title"}
+#: Form fields that stand apart from the text around them.
+FIELDS = {"textarea", "select"}
 #: Blocks with a blank line around them, and blocks on lines of their own.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "section", "article", "aside", "main", "nav", "header", "footer", "address", "form",
@@ -29,16 +34,17 @@ BLOCKS = SPACED | {"html", "body", "div", "section", "article", "aside", "main",
 #: Open elements that a start tag closes, up to the nearest element that holds such parts.
 ENDED_BY = ({"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
-             "body": ({"head"}, set())}
+             "body": ({"head"}, set()), "option": ({"option"}, {"select", "datalist"}),
+             "optgroup": ({"option"}, {"select", "datalist"})}
             | {part: ({"tr", "td", "th", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")})
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "holds_cells")
 
     def __init__(self, tag: str, attributes: dict[str, str | None] | None = None):
-        self.tag, self.attributes, self.children = tag, attributes or {}, []
+        self.tag, self.attributes, self.children, self.holds_cells = tag, attributes or {}, [], False
 
     def is_shown(self) -> bool:
         own = self.attributes
@@ -61,11 +67,22 @@ class TreeBuilder(HTMLParser):
                 if not closed & {"tr", "head", "thead"}:  # rows and sections also close the cells within them
                     return
 
+    def mark_wrappers(self) -> None:
+        """Notes in the open elements of a table that a row or cell begins within them."""
+        for node in reversed(self.open):
+            if node.tag == "table" or node.holds_cells:
+                return
+            node.holds_cells = True
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in ENDED_BY:
             self.close_to(*ENDED_BY[tag])
         elif tag in BLOCKS:
             self.close_to({"p"}, {"td", "th", "table"})
+        if tag in ("tr", "td", "th"):
+            self.mark_wrappers()
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
@@ -73,6 +90,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # the slash has no meaning in HTML's own elements
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -83,6 +102,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -146,10 +167,13 @@ def _draw(root: Node, page: Page) -> None:
                     page.new_line()
                     page.blank |= spaced
 
-            page.pre |= node.tag == "pre"
+            if node.tag in FIELDS:
+                page.text(" ")
+                stack.append(lambda: page.text(" "))
+            page.pre |= node.tag in ("pre", "textarea")
             stack.append(leave)
             children, number = [], 0
-            for child in node.children:
+            for child in _options(node) if node.tag == "select" else node.children:
                 if isinstance(child, Node) and child.tag == "li" and child.is_shown():
                     number += 1
                     mark = f"{number}. " if node.tag == "ol" else "- "
@@ -158,20 +182,50 @@ def _draw(root: Node, page: Page) -> None:
             stack += reversed(children)
 
 
+def _options(select: Node) -> list[Node | str]:
+    """What a closed menu shows, its selected or first option, or all options of a list box."""
+    options, stack = [], list(reversed(select.children))
+    while stack:
+        node = stack.pop()
+        if isinstance(node, Node) and node.is_shown():
+            if node.tag == "option":
+                options.append(node)
+            else:
+                stack += reversed(node.children)
+    own = select.attributes
+    if "multiple" in own or (own.get("size") or "1").strip() not in ("0", "1"):
+        return [part for option in options for part in (option, " ")]
+    selected = [o for o in options if "selected" in o.attributes]
+    return selected[-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+
+
 def _draw_table(table: Node, page: Page) -> None:
-    rows, stack = [], list(reversed(table.children))
+    """Rows and cells are also found within other elements; what stands outside of cells comes before the rows."""
+    rows, stack, in_row = [], list(reversed(table.children)), False
     while stack:
         node = stack.pop()
-        if isinstance(node, str) or not node.is_shown():
-            if isinstance(node, str) and node.strip():
+        if node is None:
+            in_row = False
+        elif isinstance(node, str):
+            if node.strip():
                 page.text(node)
+        elif not node.is_shown():
+            continue
+        elif node.tag in ("td", "th"):
+            if not in_row:
+                rows.append([])
+                in_row = True
+            rows[-1].append(_flat(node))
         elif node.tag == "tr":
-            rows.append([_flat(c) for c in node.children if isinstance(c, Node) and c.tag in ("td", "th") and c.is_shown()])
-        elif node.tag in ("thead", "tbody", "tfoot"):
+            rows.append([])
+            in_row = True
+            stack += [None, *reversed(node.children)]
+        elif node.holds_cells or node.tag in ("thead", "tbody", "tfoot"):
             stack += reversed(node.children)
         else:
             page.put(_flat(node))
             page.new_line()
+    page.new_line()
     widths = [max(map(len, column)) for column in zip_longest(*rows, fillvalue="")]
     for row in rows:
         page.put("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip())

@@ -15,6 +15,14 @@ from chartlake.llm.url_filter import RULES, judge_urls, parent_steps
      "<p style='display: none'>no</p><p hidden>no</p><noscript>no</noscript>", "seen"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td>b<td>22</table>end", "name       n\nlong name  1\nb          22\n\nend"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("x</b></p>y", "xy"), ("<div>" * 5000 + "deep", "deep"),
+    ("<head><title>T</title><p>Hello", "Hello"), ("<head><meta charset=utf-8><title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<table><tr><form><td>x<td>y</form><tr><td>z</table>", "x  y\nz"), ("<table><form><tr><td>a<td>b</form></table>", "a  b"),
+    ("<table><tr>loose<td>a</table>", "loose\na"), ("<table><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<p>a<svg/>b<svg viewBox='0 0 1 1'/> c <svg><path/><text>no</text></svg>d", "ab c d"),
+    ("Note<textarea>my text</textarea>end", "Note my text end"),
+    ("Size<select><option>S<option selected>M<option>L</select>end", "Size M end"),
+    ("<select><option disabled>choose<optgroup label=g><option>first<option>second</select>", "first"),
+    ("<select multiple><option>one<option>two</select>", "one two"),
 ])
 def test_visible_text(html, text):
     assert render(html) == text
