@@ -39,7 +39,10 @@ def test_near_duplicates_recall_and_precision(spark, sf):
 
 
 def test_clusters_assign_nearest_centre(spark, sf):
-    rows = learning.audio_feature_clusters(spark, sf).collect()
+    tracks = learning.audio_feature_clusters(spark, sf).collect()
+    assert sorted(r["track_id"] for r in tracks) == sorted(r["id"] for r in track_data_load(spark, sf).collect())
+    assert all((r["cluster"] is None) == any(r[c] is None for c in AUDIO_8) for r in tracks)
+    rows = [r for r in tracks if r["cluster"] is not None]
     by = {}
     for r in rows:
         by.setdefault(r["cluster"], []).append([r[c] for c in AUDIO_8])
@@ -65,6 +68,12 @@ def test_classifier_learns_a_separable_rule(spark):
     assert accuracy >= 0.9
 
 
+def test_classifier_scores_every_catalog_track(spark, sf):
+    scored = learning.hit_audio_classifier(spark, sf).collect()
+    assert sorted(r["track_id"] for r in scored) == sorted(r["id"] for r in track_data_load(spark, sf).collect())
+    assert all(0 <= r["score"] <= 1 for r in scored)
+
+
 def test_batched_lookup_respects_sizes(spark, sf):
     out = enrichment.feature_enrichment_lookup(spark, sf).collect()
     tracks = {r["id"] for r in track_data_load(spark, sf).collect()}
