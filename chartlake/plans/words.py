@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import STOP_WORDS, clean_text, materialized, ngrams, tokens
 from chartlake.plans.catalog_analytics import artist_latest
 from chartlake.plans.forum import forum_comments_load, forum_posts_load
+from chartlake.session import shared_dir
 
 TOP_WORDS = 100
 
@@ -84,28 +85,44 @@ SUMMARY_CAPACITY = 20000
 
 
 def _frequent_items(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's words, at most ``capacity`` counters."""
-    counts = pd.Series(dtype="int64")
+    """Misra-Gries summary of one partition's words, at most ``capacity`` counters.
+
+    A last row without a word says by how much a count can be too low.
+    """
+    counts, missed = pd.Series(dtype="int64"), 0
     for batch in batches:
         counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
         if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
+            cut = int(counts.nlargest(capacity + 1).iloc[-1])
             counts = counts[counts > cut] - cut
+            missed += cut
     yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.values.astype("int64")})
+    yield pd.DataFrame({"word": [None], "count": [missed]})
 
 
 def approx_top_words(spark: SparkSession, root: str, k: int = TOP_WORDS,
                      capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Approximate top comment words from mergeable frequent-item summaries.
+    """Top comment words, found with mergeable frequent-item summaries.
 
-    Each partition keeps at most ``capacity`` counters (Misra-Gries), so an
-    estimate is below the true count by at most the partition's words divided
-    by ``capacity + 1``, summed over partitions. Summaries merge by adding
-    counts in one small shuffle.
+    Each partition keeps at most ``capacity`` counters (Misra-Gries) and the sum
+    of what it cut from them. If nothing was cut, the merged counts are exact.
+    Otherwise the words that can be among the top ``k`` in spite of the cuts are
+    counted again in all comments; if the summaries cannot tell them, all words are.
     """
+    shared_dir(spark)
     words = words_of(forum_comments_load(spark, root).select(F.col("body").alias("text")))
     summaries = words.mapInPandas(lambda it: _frequent_items(it, capacity), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("double").alias("est_count"))
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint(eager=True)
+    counts = merged.filter("word is not null")
+    missed = merged.filter("word is null").agg(F.sum("count").alias("n")).first()["n"]
+    if missed:
+        last = counts.orderBy(F.col("count").desc()).limit(k).agg(F.count("*").alias("n"), F.min("count").alias("least")).first()
+        if last["n"] == k and last["least"] > missed:
+            possible = counts.filter(F.col("count") >= last["least"] - missed).select("word")
+            if possible.count() <= capacity:
+                words = words.join(F.broadcast(possible), "word", "left_semi")
+        counts = words.groupBy("word").agg(F.count("*").alias("count"))
+    merged = counts.select("word", F.col("count").cast("double").alias("est_count"))
     best = merged.orderBy(F.col("est_count").desc(), F.col("word").asc()).limit(k)
     pos = F.row_number().over(Window.orderBy(F.col("est_count").desc(), F.col("word").asc()))
     return best.select(pos.cast("int").alias("position"), "word", "est_count")

@@ -52,6 +52,21 @@ def test_approx_top_words_within_bounds(spark, sf):
     assert all(w in got for w, c in truth.items() if c >= 1.05 * hundredth)
 
 
+@pytest.mark.parametrize("capacity", [120, 1000])
+def test_top_words_are_right_for_more_words_than_a_summary_holds(spark, tmp_path, capacity):
+    import datetime as dt
+
+    from tests.builders import write_landed
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 1)
+    # Made-up comments: a hundred and fifty words of falling frequency among thousands that occur once.
+    bodies = [" ".join([f"top{j}" for j in range(150) if i % (j + 2) == 0] + [f"rare{i}x{j}" for j in range(10)]) for i in range(3000)]
+    write_landed(spark, str(tmp_path), "forum_comments", [
+        dict(comment_id=f"c{i}", post_id="p", parent_id="t3_p", listing="hot", body=b, score=1, created=1.0, land_date=day,
+             fetched_at=at) for i, b in enumerate(bodies)])
+    got = [(r["word"], r["est_count"]) for r in words.approx_top_words(spark, str(tmp_path), capacity=capacity).orderBy("position").collect()]
+    assert got == expected_top(true_counts(spark, None, bodies))
+
+
 def test_misra_gries_summary_bounds_error():
     import pandas as pd
     # A made-up stream with one frequent word and many rare ones.
