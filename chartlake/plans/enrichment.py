@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators.lookup import ALBUM_BATCH, TRACK_BATCH, batched_lookup
-from chartlake.plans.catalog import album_data_load, track_data_load
+from chartlake.plans.catalog import album_data_load, audio_data_load, track_data_load
 
 REQUEST_SCHEMA = "id string, kind string, request_size int, position int"
 
@@ -20,9 +21,13 @@ def request_plan(kind: str):
 def feature_enrichment_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Catalog albums in requests of up to 20 and tracks in requests of up to 100.
 
-    The lookup here records each id's request; a crawler passes a function
-    that calls the catalog service instead.
+    The lookup here records each id's request, and the landed responses answer it:
+    ``album`` holds an album's fields and ``features`` a track's audio features, null
+    if none landed. A crawler passes a function that calls the catalog service instead.
     """
-    albums = batched_lookup(album_data_load(spark, root), "id", request_plan("album"), REQUEST_SCHEMA, ALBUM_BATCH)
+    found = album_data_load(spark, root)
+    albums = batched_lookup(found, "id", request_plan("album"), REQUEST_SCHEMA, ALBUM_BATCH)
     tracks = batched_lookup(track_data_load(spark, root), "id", request_plan("track"), REQUEST_SCHEMA, TRACK_BATCH)
-    return albums.unionByName(tracks)
+    albums = albums.join(found.select("id", F.struct("*").alias("album")), "id", "left")
+    tracks = tracks.join(audio_data_load(spark, root).select("id", F.struct("*").alias("features")), "id", "left")
+    return albums.unionByName(tracks, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.audio import AUDIO_8
 from chartlake.plans import enrichment, learning, similarity
-from chartlake.plans.catalog import track_data_load
+from chartlake.plans.catalog import album_data_load, audio_data_load, track_data_load
 
 
 def test_similar_tracks_are_exact(spark, sf):
@@ -81,3 +81,12 @@ def test_batched_lookup_respects_sizes(spark, sf):
     assert {r["id"] for r in got} == tracks and len(got) == len(tracks)
     assert all(r["request_size"] <= 100 for r in got)
     assert all(r["request_size"] <= 20 for r in out if r["kind"] == "album")
+
+
+def test_lookup_answers_with_landed_fields(spark, sf):
+    out = enrichment.feature_enrichment_lookup(spark, sf).collect()
+    features = {r["id"]: r for r in audio_data_load(spark, sf).collect()}
+    albums = {r["id"]: r for r in album_data_load(spark, sf).collect()}
+    assert features and albums and len(out) == len({(r["kind"], r["id"]) for r in out})
+    assert all(r["features"] == features.get(r["id"]) and r["album"] is None for r in out if r["kind"] == "track")
+    assert all(r["album"] == albums[r["id"]] and r["features"] is None for r in out if r["kind"] == "album")
