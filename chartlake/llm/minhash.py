@@ -6,13 +6,15 @@ that equals their similarity, so sets that are similar enough agree in at least
 entered in their rarest lists only, leaving out as many as a pair with enough matches must share beyond these, and a
 pair that meets in several lists is counted in the first. Pairs with enough matches are then confirmed on the whole sets.
 
-Groups are found without comparing all their members: each set is compared with the first member of the lists where
-it stands, and then only with sets to which it is not yet connected.
+Groups are found without comparing all their members: each set is compared with a few heads of the lists where it
+stands, in turns that go on while they settle half of the pairs that are still open. Of what is left then, sets that
+have enough shingles in common with any others are compared pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ SIMILARITY = 85
 COORDINATES = 32
 #: Least number of coordinates in which linked sets agree.
 MATCHES = 16
+#: Heads with which a set is compared in one turn.
+HEADS = 3
 #: Shingles hashed at once, so that long texts take little memory.
 AT_ONCE = 4096
 MULTIPLIERS = np.array([xxh3_64_intdigest(str(i)) | 1 for i in range(COORDINATES)], np.uint64)
@@ -61,13 +65,17 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))], ["own_set", "own"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose intersection is large enough; shingles are made anew from one text of each set."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = save(sets.join(nodes, "node").select("node", "own_set", F.col("doc_id").alias("id")), "wanted")
+def _whole_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """(node, own): the shingles of each set that is entered in a list, made anew from one text of each."""
+    wanted = save(sets.join(postings.select("node").distinct(), "node").select("node", "own_set", F.col("doc_id").alias("id")),
+                  "wanted")
     texts = docs.join(wanted.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    whole = save(texts.mapInArrow(_whole, "own_set binary, own array<bigint>").join(wanted, "own_set")
-                 .dropDuplicates(["node"]).select("node", "own"), "whole-sets")
+    return save(texts.mapInArrow(_whole, "own_set binary, own array<bigint>").join(wanted, "own_set")
+                .dropDuplicates(["node"]).select("node", "own"), "whole-sets")
+
+
+def _confirmed(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose intersection is large enough."""
     both = (pairs.join(whole.select(F.col("node").alias("a"), F.col("own").alias("own_a")), "a")
             .join(whole.select(F.col("node").alias("b"), F.col("own").alias("own_b")), "b"))
     common = F.size(F.array_intersect("own_a", "own_b"))
@@ -84,16 +92,48 @@ def _matching(a: str, b: str) -> Column:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """(key, node, n, keys): the lists in which each set is entered (``keys``, its rarest ones first), a row for each.
+    """(key, node, n, common, keys): the lists in which each set is entered (``keys``, its rarest first), a row for each.
+
+    ``common`` is how many sets its whole signature meets, which is most for the text that others were copied from.
 
     Lists with one set only come first in that order but join nothing, so they are counted and left out.
     """
     entries = sets.select("node", "n", F.explode("signature").alias("key"))
     seen = entries.groupBy("key").count().filter("count > 1")
     ordered = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
-    kept = (save(entries.join(seen, "key"), "shared-coordinates").groupBy("node", "n").agg(ordered.alias("all"))
-            .select("node", "n", F.slice("all", 1, F.greatest(F.size("all") - (MATCHES - 1), F.lit(0))).alias("keys")))
-    return save(kept.select(F.explode("keys").alias("key"), "node", "n", "keys"), "postings")
+    kept = (save(entries.join(seen, "key"), "shared-coordinates").groupBy("node", "n")
+            .agg(ordered.alias("all"), F.sum("count").alias("common"))
+            .select("node", "n", "common", F.slice("all", 1, F.greatest(F.size("all") - (MATCHES - 1), F.lit(0))).alias("keys")))
+    return save(kept.select(F.explode("keys").alias("key"), "node", "n", "common", "keys"), "postings")
+
+
+def _shared_sizes(whole: DataFrame, postings: DataFrame) -> DataFrame:
+    """(node, shared): how many shingles of each set in ``postings`` occur in others of them too.
+
+    No pair can have more in common. So texts that share a long passage and little else are told apart one by one
+    instead of pair by pair.
+    """
+    entries = whole.join(postings.select("node").distinct(), "node").select("node", F.explode("own").alias("shingle"))
+    several = entries.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1").select("shingle")
+    return entries.join(several, "shingle").groupBy("node").agg(F.count("*").alias("shared"))
+
+
+def _with_heads(postings: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) to confirm: each set with the heads of its lists that it meets most often.
+
+    Only heads that are not yet connected to it count. At first the head of a list is the set that has most in
+    common with all others, later any.
+    """
+    by = F.struct("common", "node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    heads = postings.groupBy("key").agg(F.max_by(F.struct("node", "n", "label"), by).alias("head"))
+    met = (postings.join(heads, "key")
+           .filter((F.col("label") != F.col("head.label")) & _similar_sizes("n", "head.n"))
+           .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
+           .join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("of_a")), "a")
+           .join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("of_b")), "b")
+           .filter(_matching("of_a", "of_b")))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False), 1, HEADS)["b"]
+    return met.groupBy("a").agg(best.alias("heads")).select("a", F.explode("heads").alias("b"))
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -118,31 +158,37 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 .agg(F.first("n").alias("n"), F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
                 .withColumn("node", F.monotonically_increasing_id()), "sets")
     postings = _postings(sets)
-    signatures = sets.select("node", "signature")
-
-    heads = postings.groupBy("key").agg(F.min(F.struct("n", "node")).alias("head"))
-    met = (postings.select("key", "node", "n").join(heads, "key")
-           .filter((F.col("node") != F.col("head.node")) & _similar_sizes("n", "head.n"))
-           .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
-           .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    first = save(met.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("of_a")), "a")
-                 .join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("of_b")), "b")
-                 .filter(_matching("of_a", "of_b")).select("a", "b"), "first-pairs")
-    links = save(_confirmed(first, docs, sets), "links")
-    labels = _labels(links)
-
-    placed = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key")
-    open_ = save(placed.join(mixed, "key").join(signatures, "node"), "open-postings")
-    one, other = (open_.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "label", "keys", "signature")])
+    signatures, whole = sets.select("node", "signature"), _whole_sets(docs, sets, postings)
+    links = tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    left = None
+    for turn in count():
+        labels = _labels(links)
+        placed = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        members = placed.groupBy("key", "label").count().groupBy("key").agg(
+            F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("joined"))
+        mixed = save(members.filter("all * all > joined"), "mixed-lists")
+        open_ = save(placed.join(mixed.select("key"), "key"), "open-postings")
+        before, left = left, mixed.agg(F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("joined")) / 2), F.lit(0))).first()[0]
+        if before is not None and left > before / 2:
+            break  # heads settle little of what is left
+        new = save(_with_heads(open_, signatures, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = tried.unionByName(new)
+        links = links.unionByName(save(_confirmed(new, whole), "links"))
+        if not left:
+            break
+
+    open_ = save(open_.join(_shared_sizes(whole, open_), "node").filter(100 * F.col("shared") >= SIMILARITY * F.col("n"))
+                 .join(signatures, "node"), "open-signatures")
+    one, other = (open_.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "shared", "label", "keys", "signature")])
                   for side in "ab")
+    enough = (100 + SIMILARITY) * F.least("a_shared", "b_shared") >= SIMILARITY * (F.col("a_n") + F.col("b_n"))
     first_list = F.get(F.array_intersect("a_keys", "b_keys"), F.lit(0)) == F.col("key")
     rest = (one.join(other, "key")
-            .filter((F.col("a_label") < F.col("b_label")) & _similar_sizes("a_n", "b_n"))
+            .filter((F.col("a_label") < F.col("b_label")) & enough & _similar_sizes("a_n", "b_n"))
             .filter(first_list & _matching("a_signature", "b_signature"))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-    tried = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more = save(_confirmed(save(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs"), docs, sets), "links")
+    tried = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    more = save(_confirmed(save(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs"), whole), "links")
     labels = _labels(links.unionByName(more))
 
     worded = save(signed.filter("n > 0").join(sets.select("own_set", "node"), "own_set").join(labels, "node", "left")
