@@ -12,8 +12,8 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,43 @@ from tokenizers import Tokenizer
 #: The characters of Unicode's White_Space property.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Remembered chunks of a worker, about 300 MB; when there are more, it starts anew.
-MEMO_ENTRIES = 1_500_000
+#: What a worker remembers of chunks, in bytes.
+MEMO_BYTES = 64_000_000
+#: What an entry of a memo takes beside its characters and ids.
+ENTRY_BYTES = 130
 #: New chunks that one call of the library encodes together.
 CHUNKS_AT_ONCE = 2000
 #: Texts that are turned into one output batch.
 BATCH_TEXTS = 500
 
 
+class Memo(dict):
+    """What was found for strings before, within a bound of bytes.
+
+    When it is full, the half that came last goes: common strings come early.
+    """
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.taken = most, 0
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """The strings that are not known, after making room for them if needed."""
+        if self.taken > self.most:
+            for string in list(islice(reversed(self), len(self) // 2 + 1)):
+                self.taken -= _size(string, self.pop(string))
+        return list(wanted.difference(self))
+
+    def add(self, strings: list[str], found: list) -> None:
+        """Remember what was ``found`` for new strings."""
+        self.update(zip(strings, found, strict=True))
+        self.taken += sum(map(_size, strings, found))
+
+
+def _size(string: str, found: bytes | float) -> int:
+    return ENTRY_BYTES + len(string) + (len(found) if isinstance(found, bytes) else 0)
+
+
 class ByteLevelEncoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
@@ -50,7 +79,7 @@ class ByteLevelEncoder:
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         # A special string keeps its neighbours apart, so it can stand between chunks that are encoded together.
         self._between = next(((s, i) for s, i in added.items() if not any(_overlap(s, t) for t in added)), None)
-        self._ids: dict[str, bytes] = {}
+        self._ids = Memo(MEMO_BYTES)
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk, without remembering them."""
@@ -74,12 +103,8 @@ class ByteLevelEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         cut = [CHUNK.findall(text or "") for text in texts]
-        new = set().union(*cut).difference(self._ids)
-        if len(self._ids) + len(new) > MEMO_ENTRIES:
-            self._ids.clear()
-            new = set().union(*cut)
-        new = list(new)
-        self._ids.update(zip(new, self.encode_chunks(new), strict=True))
+        new = self._ids.missing(set().union(*cut))
+        self._ids.add(new, self.encode_chunks(new))
         return [b"".join(map(self._ids.__getitem__, chunks)) for chunks in cut]
 
 

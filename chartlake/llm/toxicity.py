@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.tables import read_table
+from chartlake.llm.tokens import Memo
 
 #: Texts of each label that a model is fitted on at most, chosen by a hash of their ids.
 TRAINED_TOXIC, TRAINED_CLEAN = 1500, 5000
@@ -37,8 +38,8 @@ NEUTRAL = -2.0
 LEAST_TEXTS = 8
 #: Words whose n-grams are listed together; this bounds the memory it takes.
 WORDS_AT_ONCE = 20_000
-#: Word scores that a worker remembers.
-MEMO_WORDS = 1_000_000
+#: What a worker remembers of word scores, in bytes.
+MEMO_BYTES = 32_000_000
 _FACTORS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
@@ -136,16 +137,13 @@ class Scorer:
     """Scores whole texts, remembering the scores of words."""
 
     def __init__(self, model: Model):
-        self.model, self.known = model, {}
+        self.model, self.known = model, Memo(MEMO_BYTES)
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
         split = [WORD.findall((t or "").lower()) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > MEMO_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
+        new = self.known.missing(set().union(*split))
         if new:
-            self.known.update(zip(new, word_scores(self.model.grams, new).tolist(), strict=True))
+            self.known.add(new, word_scores(self.model.grams, new).tolist())
         means = np.array([sum(map(self.known.__getitem__, words)) / max(1, len(words)) for words in split])
         return 1 / (1 + np.exp(-np.clip(means + self.model.neutral, -60, 60)))
 

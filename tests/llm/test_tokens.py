@@ -14,7 +14,7 @@ from chartlake.llm.packing import cut, fullest, pack, pack_documents
 from chartlake.llm.tables import default_tokenizer
 from chartlake.llm.token_counts import count_tokens
 from chartlake.llm.token_files import read_token_files, token_offsets, write_token_files
-from chartlake.llm.tokens import encoder
+from chartlake.llm.tokens import Memo, encoder
 
 PATH = default_tokenizer("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -114,3 +114,16 @@ def test_empty_tables(spark, docs, tmp_path):
     assert count_tokens(none, PATH).isEmpty() and pack_documents(none, PATH).isEmpty()
     write_token_files(none, str(tmp_path / "none"), PATH)
     assert token_offsets(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_memo_stays_within_its_bytes():
+    memo = Memo(2000)
+    for start in range(0, 100, 5):
+        names = {f"word{i}" for i in range(start, start + 5)} | {"word0"}
+        new = memo.missing(names)
+        memo.add(new, [n.encode() for n in new])
+        assert all(memo[n] == n.encode() for n in names)
+        assert memo.taken == sum(130 + 2 * len(n) for n in memo) <= 2000 + 6 * 142
+    memo.add(memo.missing({"x" * 10_000}), [b""])
+    memo.missing(set())
+    assert memo.taken < 2000 and "word0" in memo
