@@ -182,7 +182,11 @@ LOADABLE_FILE = (r"^regional-(?:[^-/]+-weekly|global-daily)-[0-9]{4}-[0-9]{2}-[0
 
 def chart_row_checks(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line once, with the first failed check in ``reason`` (null when loadable)."""
-    lines = read_landed(spark, root, "chart_rows").dropDuplicates(LINE_KEY)
+    return check_chart_rows(read_landed(spark, root, "chart_rows"))
+
+
+def check_chart_rows(lines: DataFrame) -> DataFrame:
+    lines = lines.dropDuplicates(LINE_KEY)
     name_ok = F.col("file_name").rlike(LOADABLE_FILE) & file_date("file_name").isNotNull()
     rank_ok = F.coalesce(F.col("rank").rlike(r"^[0-9]+\z") & F.col("rank").rlike("[1-9]"), F.lit(False))
     uri_ok = F.coalesce(F.substring_index("uri", ":", -1) != "", F.lit(False))
@@ -198,14 +202,6 @@ def chart_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
             .select("file_name", "landed_at", "line_number", "reason"))
 
 
-def split_quarantine(spark: SparkSession, root: str, quarantine_path: str) -> DataFrame:
-    """Write failing lines to the quarantine table and return only the passing lines."""
-    checked = chart_row_checks(spark, root)
-    (checked.filter(F.col("reason").isNotNull()).select("file_name", "landed_at", "line_number", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return checked.filter(F.col("reason").isNull()).drop("reason")
-
-
 CSV_FIELDS = ["rank", "uri", "artist_names", "track_name", "source", "peak_rank", "previous_rank",
               "weeks_on_chart", "streams"]
 

@@ -17,10 +17,10 @@ from chartlake.functions.chart import parse_count
 from chartlake.plans.charts import (COUNTRY_WEEKLY_FILE, GLOBAL_DAILY_FILE, GLOBAL_WEEKLY_FILE, cleaned_fields,
                                     market_codes)
 from chartlake.plans.forum import LISTINGS, LISTING_CAP, comment_rows, drop_tombstones, post_rows
-from chartlake.schemas import TABLES, columns
+from chartlake.schemas import TABLES, columns, typed_columns
 from chartlake.session import exists
 from chartlake.sinks.files import NULL_TOKEN, land_csv
-from chartlake.sinks.tables import read_version, replace_partition, write_version
+from chartlake.sinks.tables import read_version, replace_partitions, write_version
 from chartlake.operators.upsert import upsert_repeated_keys
 from chartlake.sources.files import scan_chart_csv, scan_csv_by_name
 
@@ -30,12 +30,16 @@ CHART_TABLE = {"global_weekly": "global_weekly_chart", "country_weekly": "countr
                "global_daily": "global_yearly_chart"}
 
 
-def _typed(ddl: str) -> list[tuple[str, str]]:
-    out = []
-    for name in columns(ddl):
-        rest = ddl[ddl.index(name + " ") + len(name) + 1:]
-        out.append((name, rest.split(",")[0].strip()))
-    return out
+def landed_charts(spark: SparkSession, csv_paths: str | list[str], pattern: str, date_group: int,
+                 markets_root: str | None = None) -> DataFrame:
+    """The chart dates (and allowed countries, with ``markets_root``) of landed files by their names, empty files included."""
+    names = spark.read.format("binaryFile").load(csv_paths).select(F.substring_index("path", "/", -1).alias("file_name"))
+    date = F.try_to_date(F.regexp_extract("file_name", pattern, date_group), "yyyy-MM-dd").alias("chart_date")
+    if markets_root is None:
+        return names.select(date).distinct()
+    country = F.upper(F.regexp_extract("file_name", pattern, 1)).alias("country_code")
+    return names.select(date, country).distinct().join(market_codes(spark, markets_root), "country_code", "left_semi").select(
+        "chart_date", "country_code")
 
 
 def load_chart_date(spark: SparkSession, csv_paths: str | list[str], kind: str, chart_date: str,
@@ -64,16 +68,13 @@ def load_chart_date(spark: SparkSession, csv_paths: str | list[str], kind: str,
         cleaned = lines.select(*cleaned_fields())
     folder = land_csv(cleaned, landing_root, f"transformed/{kind}", chart_date)
     ddl = TABLES[CHART_TABLE[kind]]
-    wanted = [(n, t) for n, t in _typed(ddl) if n != "chart_date"]
+    wanted = [(n, t) for n, t in typed_columns(ddl) if n != "chart_date"]
     batch = scan_csv_by_name(spark, folder, wanted, null_value=NULL_TOKEN)
     table = f"{warehouse.rstrip('/')}/{CHART_TABLE[kind]}"
-    if kind == "country_weekly":
-        codes = [r["country_code"] for r in batch.select("country_code").distinct().collect()]
-        for code in codes:
-            replace_partition(batch.filter(F.col("country_code") == code), table,
-                              {"chart_date": chart_date, "country_code": code})
-    else:
-        replace_partition(batch, table, {"chart_date": chart_date})
+    batch = batch.withColumn("chart_date", F.lit(day))
+    # The charts to replace are those that were landed, so one without any row is emptied.
+    landed = landed_charts(spark, csv_paths, pattern, date_group, markets_root if kind == "country_weekly" else None)
+    replace_partitions(batch, landed.filter(F.col("chart_date") == F.lit(day)), table)
     return batch
 
 
@@ -109,7 +110,7 @@ def load_forum_batch(spark: SparkSession, rows: DataFrame, kind: str, listing: s
                   .option("nullValue", NULL_TOKEN).csv(folder)
                   .toDF(*names))
     typed = (positional.filter(~F.col("type").eqNullSafe(F.lit("type")))
-             .select([F.col(n).try_cast(t).alias(n) for n, t in _typed(ddl)]))
+             .select([F.col(n).try_cast(t).alias(n) for n, t in typed_columns(ddl)]))
     if exists(spark, f"{table}/_current"):
         target = read_version(spark, table)
     else:
@@ -119,36 +120,9 @@ def load_forum_batch(spark: SparkSession, rows: DataFrame, kind: str, listing: s
     return read_version(spark, table)
 
 
-def load_catalog_crawl(spark: SparkSession, root: str, landing_root: str, warehouse: str) -> None:
-    """One catalog run: land artist documents per id and day, then load the four tables.
-
-    Artist search hits of the K-pop genres are landed as one JSON document per
-    artist and day (the last fetch wins), read back with the explicit schema
-    and appended to the artist table, skipping days already loaded. Albums,
-    tracks and audio features of the latest crawl replace their tables.
-    """
-    from chartlake.plans.catalog import (album_data_load, audio_data_load, is_kpop, shred_artists,
-                                         track_data_load)
-    from chartlake.schemas import LANDED
-    from chartlake.sinks.files import land_json
-    from chartlake.sinks.tables import load_append, load_replace
-    from chartlake.sources.files import scan_json
-    from chartlake.sources.landed import read_landed
-
-    docs = read_landed(spark, root, "artist_docs").filter(is_kpop())
-    land_json(docs, landing_root, "artist", key="id", order=["fetched_at", "query_genre"])
-    ddl = LANDED["artist_docs"].replace(", land_date date", "")
-    landed = scan_json(spark, landing_root, "artist", None, ddl)
-    artists = shred_artists(landed, extra=("land_date",))
-    load_append(artists, f"{warehouse}/artist_data", "land_date")
-    load_replace(album_data_load(spark, root), f"{warehouse}/album_data")
-    load_replace(track_data_load(spark, root), f"{warehouse}/track_data")
-    load_replace(audio_data_load(spark, root), f"{warehouse}/audio_data")
-
-
 def run_hit_audio(spark: SparkSession, root: str, table: str, run_date: str) -> DataFrame:
     """One weekly hit run: select up to 100 top-10 tracks as of ``run_date``, fail when
-    none qualify, and append their landed features stamped with ``recorded_at``."""
+    none qualify, and load their landed features as the rows of that ``recorded_at``."""
     from chartlake.operators.checks import require_rows
     from chartlake.plans.catalog import AUDIO_COLUMNS, feature_entries
     from chartlake.plans.charts import global_weekly_chart_load

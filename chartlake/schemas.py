@@ -118,3 +118,8 @@ def columns(ddl: str) -> list[str]:
             names.append(ddl[start:i].split()[0])
             start = i + 1
     return names
+
+
+def typed_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) of each column of a DDL list of plain types."""
+    return [tuple(part.split()) for part in ddl.split(", ")]

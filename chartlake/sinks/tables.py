@@ -35,10 +35,8 @@ def load_append(df: DataFrame, path: str, batch_col: str | None = None) -> None:
 
 
 def load_stamped(df: DataFrame, path: str, stamp_col: str, stamp: str | dt.date) -> None:
-    """Append rows stamped with a constant date, partitioned by that date."""
-    value = dt.date.fromisoformat(stamp) if isinstance(stamp, str) else stamp
-    (df.withColumn(stamp_col, F.lit(value)).write.mode("append")
-       .partitionBy(stamp_col).parquet(path))
+    """Add rows stamped with a constant date; rows that already have this date are replaced, so a load can be repeated."""
+    replace_partition(df, path, {stamp_col: stamp})
 
 
 def partition_path(path: str, spec: dict) -> str:
@@ -56,6 +54,17 @@ def replace_partition(df: DataFrame, path: str, spec: dict) -> None:
     rest.write.mode("overwrite").parquet(partition_path(path, spec))
 
 
+def replace_partitions(df: DataFrame, keys: DataFrame, path: str) -> None:
+    """Replace exactly the partitions that ``keys`` lists (its columns, outermost first) by the rows of ``df``.
+
+    One write replaces all that have rows; those without any are emptied one by one.
+    """
+    names = keys.columns
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path))
+    for key in keys.join(df.select(*names).distinct(), names, "left_anti").toLocalIterator():
+        replace_partition(df.limit(0), path, key.asDict())
+
+
 def write_version(df: DataFrame, path: str) -> str:
     """Write a new version of a table and make it current once complete.
 

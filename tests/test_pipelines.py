@@ -73,10 +73,10 @@ def test_forum_batch_rejects_unknown_listing(spark, odd, tmp_path):
 
 def test_catalog_crawl_appends_once_and_matches_tables(spark, odd, tmp_path):
     from chartlake.plans import catalog
-    from chartlake.plans.pipelines import load_catalog_crawl
+    from chartlake.plans.history import refresh_catalog
     warehouse = str(tmp_path / "warehouse")
     for _ in range(2):
-        load_catalog_crawl(spark, odd, str(tmp_path / "landing"), warehouse)
+        refresh_catalog(spark, odd, str(tmp_path / "landing"), warehouse)
     got = spark.read.parquet(f"{warehouse}/artist_data").drop("land_date")
     want = catalog.artist_data_load(spark, odd)
     cols = ["id", "name", "popularity", "followers_total", "followers_href"]
@@ -92,7 +92,8 @@ def test_hit_run_stamps_and_fails_when_empty(spark, sf, tmp_path):
     snap = hits.hit_audio_snapshot(spark, sf)
     day = str(snap.select(F.min("recorded_at")).first()[0])
     table = str(tmp_path / "hits")
-    run_hit_audio(spark, sf, table, day)
+    for _ in range(2):
+        run_hit_audio(spark, sf, table, day)
     got = spark.read.parquet(table).collect()
     want = snap.filter(F.col("recorded_at") == day).collect()
     assert bag(got, ["id", "energy", "recorded_at"]) == bag(want, ["id", "energy", "recorded_at"])
