@@ -37,14 +37,17 @@ ENDED_BY = ({"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": (
              "body": ({"head"}, set()), "option": ({"option"}, {"select", "datalist"}),
              "optgroup": ({"option"}, {"select", "datalist"})}
             | {part: ({"tr", "td", "th", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")})
+#: Cells longer than this are shown whole, but the rows around them are not padded to their width.
+WIDEST = 200
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children", "holds_cells")
+    __slots__ = ("tag", "attributes", "children", "holds_cells", "drawn")
 
     def __init__(self, tag: str, attributes: dict[str, str | None] | None = None):
         self.tag, self.attributes, self.children, self.holds_cells = tag, attributes or {}, [], False
+        self.drawn = ""  # the text of a table, which is laid out before what holds it
 
     def is_shown(self) -> bool:
         own = self.attributes
@@ -101,6 +104,10 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in ("td", "th") and tag not in ("tr", "table", "thead", "tbody", "tfoot"):
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if x]>`` and ``<![CDATA[`` mean nothing in HTML and end like a comment."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
@@ -112,7 +119,7 @@ class Page:
 
     def __init__(self):
         self.lines: list[str] = [""]
-        self.blank = self.pre = False
+        self.blank = self.pre = self.marked = False
 
     def text(self, data: str) -> None:
         if self.pre:
@@ -126,13 +133,18 @@ class Page:
 
     def put(self, data: str) -> None:
         if data:
-            if self.blank and any(self.lines):
+            if self.blank and not self.marked and any(self.lines):
                 self.lines += [""] if self.lines[-1] == "" else ["", ""]
-            self.blank = False
+            self.blank = self.marked = False
             self.lines[-1] += data
 
+    def mark(self, mark: str) -> None:
+        """Begin a list item, whose first text stays on the line of its mark."""
+        self.put(mark)
+        self.marked = True
+
     def new_line(self) -> None:
-        if self.lines[-1].strip(" "):
+        if not self.marked and self.lines[-1].strip(" "):
             self.lines.append("")
 
     def result(self) -> str:
@@ -156,13 +168,15 @@ def _draw(root: Node, page: Page) -> None:
                 page.new_line()
                 page.blank |= spaced
             if node.tag == "table":
-                _draw_table(node, page)
-                page.new_line()
+                for line in filter(None, node.drawn.split("\n")):
+                    page.put(line)
+                    page.new_line()
                 page.blank = True
                 continue
 
-            def leave(block=block, spaced=spaced, pre=page.pre):
+            def leave(block=block, spaced=spaced, pre=page.pre, item=node.tag == "li"):
                 page.pre = pre
+                page.marked &= not item
                 if block:
                     page.new_line()
                     page.blank |= spaced
@@ -177,7 +191,7 @@ def _draw(root: Node, page: Page) -> None:
                 if isinstance(child, Node) and child.tag == "li" and child.is_shown():
                     number += 1
                     mark = f"{number}. " if node.tag == "ol" else "- "
-                    child.children.insert(0, lambda mark=mark: page.put(mark))
+                    child.children.insert(0, lambda mark=mark: page.mark(mark))
                 children.append(child)
             stack += reversed(children)
 
@@ -226,7 +240,7 @@ def _draw_table(table: Node, page: Page) -> None:
             page.put(_flat(node))
             page.new_line()
     page.new_line()
-    widths = [max(map(len, column)) for column in zip_longest(*rows, fillvalue="")]
+    widths = [max((len(cell) for cell in column if len(cell) <= WIDEST), default=0) for column in zip_longest(*rows, fillvalue="")]
     for row in rows:
         page.put("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip())
         page.new_line()
@@ -244,6 +258,16 @@ def render(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    tables, stack = [], [builder.open[0]]
+    while stack:
+        node = stack.pop()
+        if node.tag == "table":
+            tables.append(node)
+        stack += [child for child in node.children if isinstance(child, Node)]
+    for table in reversed(tables):  # those within others come first
+        own = Page()
+        _draw_table(table, own)
+        table.drawn = own.result()
     page = Page()
     _draw(builder.open[0], page)
     return page.result()

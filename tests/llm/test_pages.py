@@ -63,3 +63,18 @@ def test_scores_travel_through_domains_without_pages(spark):
 def test_each_step_to_a_parent_domain_is_made_once(spark):
     hosts = spark.createDataFrame([("www.x.example.com",), ("x.example.com",), ("example.com",), ("com",), ("",)], "host string")
     assert sorted(map(tuple, parent_steps(hosts).collect())) == [("www.x.example.com", "x.example.com"), ("x.example.com", "example.com")]
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("a<![>b", "ab"), ("a<![foo[a]]>b", "ab"), ("a<![if !IE]>b<![endif]>c", "abc"), ("x<![CDATA[y]]>z", "xz"), ("a<![", "a<!["),
+    ("<ul><li><p>a</p><li><div>b</div><li></li><li>c</ul>", "- a\n\n- b\n-\n- c"),
+    ("<table><tr><td>" * 5000 + "deep", "deep"), ("<table><tr><td>a<table><tr><td>b<td>c</table><td>d</table>", "a b c  d"),
+])
+def test_malformed_and_nested_pages(html, text):
+    assert render(html) == text
+
+
+def test_one_long_cell_does_not_widen_the_others():
+    rows = "".join(f"<tr><td>{i}<td>x" for i in range(10_000))
+    text = render(f"<table>{rows}<tr><td>{'y' * 1_000_000}<td>z</table>")
+    assert len(text) < 1_200_000 and text.startswith("0     x\n1     x\n") and text.endswith("y  z")
