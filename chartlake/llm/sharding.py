@@ -17,6 +17,8 @@ from chartlake.llm.tables import numbered, read_table, save
 Tree = dict[str, dict[str, dict[int, float]]]
 
 REGIONS, RACKS = 4, 2
+#: Shards that are dealt over regions and racks; each later one is a region of its own.
+FIRST_SHARDS = 32
 
 
 def balanced_tree(shards: int) -> Tree:
@@ -39,15 +41,29 @@ def with_new_shard(tree: Tree, weight: float = 1.0) -> Tree:
     return tree | {f"added{shard}": {f"added{shard}/rack": {shard: weight}}}
 
 
+def tree_of(shards: int) -> Tree:
+    """The tree that a number of shards stands for, whatever number there was before.
+
+    From ``FIRST_SHARDS`` on, one more shard takes rows only into itself.
+    """
+    tree = balanced_tree(min(shards, FIRST_SHARDS))
+    for _ in range(FIRST_SHARDS, shards):
+        tree = with_new_shard(tree)
+    return tree
+
+
 def _winner(key: Column, children: dict) -> Column:
     """The child with the smallest weighted draw; ``children`` maps names to weights."""
     if len(children) == 1:
-        return F.lit(next(iter(children)))
-    draws = []
-    for child, weight in children.items():
-        uniform = (F.pmod(F.xxhash64(key, F.lit(f"{child}")), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-        draws.append(F.struct((-F.log(uniform) / F.lit(float(weight))).alias("draw"), F.lit(child).alias("child")))
-    return F.array_min(F.array(*draws))["child"]
+        return F.lit(f"{next(iter(children))}")
+    # One expression for all children, so that the generated code stays short however many there are.
+    known = F.array(*[F.struct(F.lit(f"{child}").alias("child"), F.lit(float(w)).alias("weight")) for child, w in children.items()])
+
+    def draw(child: Column) -> Column:
+        uniform = (F.pmod(F.xxhash64(key, child["child"]), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+        return F.struct((-F.log(uniform) / child["weight"]).alias("draw"), child["child"].alias("child"))
+
+    return F.array_min(F.transform(known, draw))["child"]
 
 
 def _weight(node) -> float:
@@ -91,7 +107,6 @@ def shard_documents(spark: SparkSession, root: str, shards: int = 40) -> DataFra
     docs = read_table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
-    tree = balanced_tree(shards)
-    placed = place(place(docs, "doc_id", tree), "doc_id", with_new_shard(tree), "grown_shard")
+    placed = place(place(docs, "doc_id", tree_of(shards)), "doc_id", tree_of(shards + 1), "grown_shard")
     slotted = numbered(save(placed, "shards"), ["shard"], ["doc_id", "text_crc32", "size"], "slot")
     return slotted.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

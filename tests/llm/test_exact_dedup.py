@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import exact_dedup
 from chartlake.llm.exact_dedup import exact_duplicates, keep_first_copies, name_texts
-from chartlake.llm.sharding import balanced_tree, place, shard_documents, with_new_shard
+from chartlake.llm.sharding import balanced_tree, place, shard_documents, tree_of, with_new_shard
 
 ROWS = [(3, "a b"), (2, "ab"), (1, "a\tb"), (9, None), (8, " \n"), (7, ""), (4, "é日" * 50), (5, "é 日" * 50), (6, "é日" * 49),
         (10, "x" * 99 + "y"), (11, "x" * 100), (12, "x" * 99 + "y"), (13, "x"), (13, "x"), (14, "x "), (None, "z"), (15, "z"),
@@ -87,3 +87,19 @@ def test_slots_have_no_gaps(spark, docs, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(
         (i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in ROWS)
+
+
+def test_the_number_of_shards_decides_and_one_more_takes_rows_only_into_itself(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "doc_id")
+    for shards in (32, 40, 41, 57):
+        rows = place(place(rows, "doc_id", tree_of(shards), f"s{shards}"), "doc_id", tree_of(shards + 1), f"s{shards + 1}")
+        moved = rows.filter(f"s{shards} <> s{shards + 1}").select(f"s{shards + 1}").collect()
+        assert {r[0] for r in moved} == {shards}
+
+
+def test_repeated_ids_with_blanks_in_other_places(spark):
+    rows = [(1, "a b", 0), (1, "ab ", 0), (None, "c d", 0), (None, "cd ", 0), (2, "ab", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _copy int")
+    kept = keep_first_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(("".join(r["text"].split()), r["doc_id"] or 0) for r in kept.collect()) == [("ab", 1), ("cd", 0)]
