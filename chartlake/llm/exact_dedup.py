@@ -117,9 +117,10 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     digest = F.sha2(F.regexp_replace(text, BLANKS, "").cast("binary"), 256)
     same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.length(text) == kept["_n"]) & (digest == kept["_sha"])
-    alike = Window.partitionBy("doc_id", "text").orderBy(F.lit(1))
-    return (docs.join(kept, same, "left_semi").withColumn("_copy", F.row_number().over(alike))
-            .filter("_copy = 1").drop("_copy"))
+    # Rows alike in id, length and cleaned text are one document that repeats, wherever their blanks stand.
+    alike = Window.partitionBy("doc_id", F.length(text), digest).orderBy(F.lit(1))
+    number = "_" + max(docs.columns, key=len)  # longer than any name that the rows have
+    return docs.join(kept, same, "left_semi").withColumn(number, F.row_number().over(alike)).filter(F.col(number) == 1).drop(number)
 
 
 #: The same result as a SQL statement, for checks on small tables.
