@@ -64,28 +64,30 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def token_offsets(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of written files, where ``start`` counts the ids of all documents before.
 
-    Documents of one doc_id follow each other in the order of their length and checksum.
+    Documents of one doc_id follow each other as they do in the files.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = 0
         for batch in batches:
-            ids = batch["ids"]
+            ids, row = batch["ids"], row + batch.num_rows
             ends = np.asarray(ids.offsets)
             data = memoryview(np.ascontiguousarray(np.asarray(ids.values), "<i4")).cast("B")
             sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["part"], pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
-                ["doc_id", "part", "n_tokens", "ids_crc32"])
+                [batch["doc_id"], batch["part"], batch["block"], pa.array(np.arange(row - batch.num_rows, row)),
+                 pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
+                ["doc_id", "part", "block", "row", "n_tokens", "ids_crc32"])
 
     part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
     files = read_token_files(spark, path)
     kind = files.schema["doc_id"].dataType.simpleString()
-    measured = save(files.select("doc_id", "ids", part.alias("part")).mapInArrow(
-        measure, f"doc_id {kind}, part int, n_tokens bigint, ids_crc32 bigint"), "token-counts")
+    measured = save(files.select("doc_id", "ids", part.alias("part"), F.col("_metadata.file_block_start").alias("block")).mapInArrow(
+        measure, f"doc_id {kind}, part int, block bigint, row bigint, n_tokens bigint, ids_crc32 bigint"), "token-counts")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (measured.groupBy("part").agg(F.sum("n_tokens").alias("n"))
               .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift")))
-    before = (Window.partitionBy("part").orderBy("doc_id", "n_tokens", "ids_crc32")
+    before = (Window.partitionBy("part").orderBy("block", "row")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (measured.withColumn("before", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).join(shifts, "part")
             .select("doc_id", (F.col("shift") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))

@@ -127,3 +127,16 @@ def test_memo_stays_within_its_bytes():
     memo.add(memo.missing({"x" * 10_000}), [b""])
     memo.missing(set())
     assert memo.taken < 2000 and "word0" in memo
+
+
+def test_offsets_of_repeated_ids_point_into_the_files(spark, tmp_path):
+    rows = [(7, "one two three four five six"), (7, "one"), (7, "one two three"), (3, "x y"), (None, "z"), (9, "")]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), str(tmp_path / "f"),
+                      default_tokenizer("byte_bpe_50k.json"))
+    files = read_token_files(spark, str(tmp_path / "f")).select("ids", "_metadata.file_name").collect()
+    flat, starts = [], {}
+    for r in sorted(files, key=lambda r: r["file_name"]):  # the order within a file is kept
+        starts[len(flat)] = len(r["ids"])
+        flat += r["ids"]
+    got = {r["start"]: r["n_tokens"] for r in token_offsets(spark, str(tmp_path / "f")).collect()}
+    assert got == starts
