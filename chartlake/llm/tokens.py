@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: What a worker remembers of chunks, in bytes.
-MEMO_BYTES = 64_000_000
+MEMO_BYTES = 160_000_000
 #: What an entry of a memo takes beside its characters and ids.
 ENTRY_BYTES = 130
 #: New chunks that one call of the library encodes together.
