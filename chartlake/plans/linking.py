@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.dates import epoch_to_local
 from chartlake.functions.text import clean_text, materialized, ngrams, tokens
-from chartlake.plans.catalog import TRACK_DATA_SQL, primary_artist_id, track_data_load
+from chartlake.plans.catalog import ALBUM_DATA_SQL, TRACK_DATA_SQL, album_data_load, primary_artist_id, track_data_load
 from chartlake.plans.catalog_analytics import ARTIST_LATEST_SQL, artist_latest
 from chartlake.plans.charts import (COUNTRY_WEEKLY_CHART_SQL, GLOBAL_WEEKLY_CHART_SQL, GLOBAL_YEARLY_CHART_SQL,
                                     country_weekly_chart_load, global_weekly_chart_load, global_yearly_chart_load)
@@ -99,6 +99,20 @@ def artist_buzz_by_week(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("comments").alias("comments"), F.coalesce(F.sum("streams"), F.lit(0)).alias("streams")))
 
 
+def market_release_reach(spark: SparkSession, root: str) -> DataFrame:
+    """For each album, the countries where its tracks charted, apart by whether the album is available there."""
+    tracks = track_data_load(spark, root).select("album_id", F.col("id").alias("track_id"))
+    charted = (country_weekly_chart_load(spark, root).select("track_id", "country_code").distinct().join(tracks, "track_id")
+               .groupBy("album_id").agg(F.array_sort(F.collect_set("country_code")).alias("countries")))
+    markets = F.array_distinct(F.filter(F.coalesce("available_markets", F.array()), lambda m: m.isNotNull()))
+    albums = album_data_load(spark, root).select(F.col("id").alias("album_id"), "name", markets.alias("markets"))
+    countries = F.coalesce("countries", F.array().cast("array<string>"))
+    return albums.join(charted, "album_id", "left").select(
+        "album_id", "name", F.size("markets").cast("bigint").alias("available_markets"),
+        F.filter(countries, lambda c: F.array_contains("markets", c)).alias("charted_available"),
+        F.filter(countries, lambda c: ~F.array_contains("markets", c)).alias("charted_unavailable"))
+
+
 # DuckDB statements of the same results.
 def _plain_sql(name: str) -> str:
     return f"trim(regexp_replace(lower(translate({name}, '\"''', '')), '[\\s\\x{{00A0}}\\x{{2000}}-\\x{{200A}}\\x{{3000}}]+', ' ', 'g'))"
@@ -131,3 +145,11 @@ SELECT a.country_code AS country_a, b.country_code AS country_b, count(*) AS tra
   count(*) FILTER (WHERE a.entry = b.entry) AS same_date, avg(b.entry - a.entry) AS mean_lag_days
 FROM e a JOIN e b ON a.track_id = b.track_id AND a.country_code < b.country_code GROUP BY ALL
 """
+MARKET_RELEASE_REACH_SQL = f"""
+WITH c AS (SELECT DISTINCT album_id, country_code FROM ({COUNTRY_WEEKLY_CHART_SQL}) JOIN ({TRACK_DATA_SQL}) t ON track_id = t.id),
+a AS (SELECT id AS album_id, name, list_distinct(coalesce(available_markets, [])) AS markets FROM ({ALBUM_DATA_SQL}))
+SELECT album_id, name, len(markets) AS available_markets,
+  coalesce(list_sort(list(country_code) FILTER (WHERE list_contains(markets, country_code))), []) AS charted_available,
+  coalesce(list_sort(list(country_code) FILTER (WHERE NOT list_contains(markets, country_code))), []) AS charted_unavailable
+FROM a LEFT JOIN c USING (album_id) GROUP BY ALL
+"""

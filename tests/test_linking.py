@@ -14,7 +14,8 @@ AT = dt.datetime(2024, 1, 1)
 
 
 @pytest.mark.parametrize("job,sql", [(linking.chart_credit_resolution, linking.CHART_CREDIT_RESOLUTION_SQL),
-                                     (linking.market_lead_lag, linking.MARKET_LEAD_LAG_SQL)], ids=lambda j: getattr(j, "__name__", "sql"))
+                                     (linking.market_lead_lag, linking.MARKET_LEAD_LAG_SQL),
+                                     (linking.market_release_reach, linking.MARKET_RELEASE_REACH_SQL)], ids=lambda j: getattr(j, "__name__", "sql"))
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_links_match_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
