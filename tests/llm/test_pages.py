@@ -1,9 +1,10 @@
 """Page rendering and the url filter on pages made up for the tests."""
 
+import numpy as np
 import pytest
 
 from chartlake.llm.html_text import extract_text, render
-from chartlake.llm.url_filter import RULES, judge_urls, parent_steps
+from chartlake.llm.url_filter import DAMPING, RULES, judge_urls, parent_steps, spread
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -65,6 +66,29 @@ def test_each_step_to_a_parent_domain_is_made_once(spark):
     assert sorted(map(tuple, parent_steps(hosts).collect())) == [("www.x.example.com", "x.example.com"), ("x.example.com", "example.com")]
 
 
+def test_a_blocked_page_leaves_strangers_below_the_same_suffix_alone(spark):
+    rules = [("bad.co.uk", "/", "block"), ("bad.blogs.net", "/", "block")]
+    rows = [(1, "http://bad.co.uk/", None), (2, "http://www.bad.co.uk/", None), (3, "http://lib.ac.co.uk/", None),
+            (4, "http://shop.co.uk/", None), (5, "http://bad.blogs.net/", None)]
+    rows += [(10 + i, f"http://b{i}.blogs.net/", None) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id for r in judge_urls(pages, rules).collect() if r.verdict == "block"} == {1, 2, 5}
+    assert judge_urls(pages.limit(0), rules).isEmpty()
+
+
+def test_scores_are_those_of_a_dense_pagerank(spark):
+    rng = np.random.default_rng(5)
+    weights = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    weights[3] = 0
+    share = np.where(np.arange(12) < 3, [0.5, 1.0, 0.25] * 4, 0)
+    parts = weights / np.maximum(weights.sum(1, keepdims=True), 1)
+    expected = np.linalg.solve(np.eye(12) - DAMPING * parts.T, (1 - DAMPING) * share)
+    edges = [(f"h{i}", f"h{j}", float(weights[i, j])) for i, j in zip(*weights.nonzero(), strict=True)]
+    seeds = spark.createDataFrame([(f"h{i}", float(share[i])) for i in range(3)], "host string, share double")
+    found = {r.host: r.score for r in spread(seeds, spark.createDataFrame(edges, "src string, dst string, weight double")).collect()}
+    assert [found.get(f"h{i}", 0.0) for i in range(12)] == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.mark.parametrize(("html", "text"), [
     ("a<![>b", "ab"), ("a<![foo[a]]>b", "ab"), ("a<![if !IE]>b<![endif]>c", "abc"), ("x<![CDATA[y]]>z", "xz"), ("a<![", "a<!["),
     ("<ul><li><p>a</p><li><div>b</div><li></li><li>c</ul>", "- a\n\n- b\n-\n- c"),
