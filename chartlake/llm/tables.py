@@ -29,6 +29,23 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest numbers in ``column``, as many as surely fit into ``limit``.
+
+    Rows are taken by steps of that number, 16 for each doubling, so that only the sizes of the steps reach the
+    driver. A step that would go beyond the limit is left out whole.
+    """
+    step = F.floor(F.log2(column) * 16)
+    sizes = counts.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).collect()
+    least, total = float("inf"), 0
+    for size in sizes:
+        total += size["rows"]
+        if total > limit:
+            break
+        least = size["step"]
+    return counts.filter(step >= F.lit(least))
+
+
 def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a gapless number from 0 within ``groups``.
 

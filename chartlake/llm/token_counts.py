@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.tables import default_tokenizer, read_table, save
+from chartlake.llm.tables import default_tokenizer, most_frequent, read_table, save
 from chartlake.llm.tokens import CHUNK, encoder, slices
 
 #: The most frequent pre-tokens, whose counts every task holds (about 30 MB); all others are joined
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, held: int = HELD) -> DataFrame
     Rows that repeat a doc_id each get their own row.
     """
     table = pretoken_pieces(docs, tokenizer)
-    frequent = table.orderBy(F.desc("frequency"), "pretoken").limit(held)
+    frequent = most_frequent(table, "frequency", held)
     known = docs.sparkSession.sparkContext.broadcast({r["pretoken"]: r["pieces"] for r in frequent.collect()})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
