@@ -41,19 +41,22 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.col("listing").isin(LISTINGS))
 
 
-def capped_posts(spark: SparkSession, root: str, cap: int = LISTING_CAP) -> DataFrame:
-    """Each batch's ``cap`` posts of lowest position (ties by id)."""
-    posts = accepted(read_landed(spark, root, "forum_posts"))
-    return top_k_per_group(posts, ["land_date", "listing"], [F.col("position"), F.col("id")],
+def capped(posts: DataFrame, cap: int = LISTING_CAP) -> DataFrame:
+    """Each accepted batch's ``cap`` posts of lowest position (ties by id)."""
+    return top_k_per_group(accepted(posts), ["land_date", "listing"], [F.col("position"), F.col("id")],
                            cap, position=None)
 
 
-def post_rows(posts: DataFrame) -> DataFrame:
+def capped_posts(spark: SparkSession, root: str, cap: int = LISTING_CAP) -> DataFrame:
+    return capped(read_landed(spark, root, "forum_posts"), cap)
+
+
+def post_rows(posts: DataFrame, extra: tuple[Column | str, ...] = ()) -> DataFrame:
     """Landed posts as rows of the post table."""
     return posts.select(
         F.col("listing").alias("type"), clean_text("title").alias("title"), "score", "id",
         "subreddit", "url", "num_comments", clean_text("selftext").alias("body"),
-        epoch_to_local("created", FORUM_TZ).alias("created"))
+        epoch_to_local("created", FORUM_TZ).alias("created"), *extra)
 
 
 def forum_posts_load(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +76,7 @@ def drop_tombstones(comments: DataFrame) -> DataFrame:
     return comments.filter(F.col("body").isNull() | ~F.col("body").isin(TOMBSTONES))
 
 
-def comment_rows(comments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def comment_rows(comments: DataFrame, extra: tuple[Column | str, ...] = ()) -> DataFrame:
     return comments.select(
         F.col("listing").alias("type"), "post_id", clean_text("body").alias("body"),
         epoch_to_local("created", FORUM_TZ).alias("created"), *extra)

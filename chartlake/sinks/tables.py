@@ -68,18 +68,19 @@ def replace_partitions(df: DataFrame, keys: DataFrame, path: str) -> None:
 def write_version(df: DataFrame, path: str) -> str:
     """Write a new version of a table and make it current once complete.
 
-    The data goes to a fresh folder; only after the write succeeded is the
-    pointer switched, so a failed write leaves the previous version readable.
+    The data goes to a fresh folder; only after the write succeeded is a pointer
+    to it added. Older pointers stay, so a version is readable at every moment.
     """
     spark = df.sparkSession
     version = f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{version}")
     (spark.createDataFrame([(version,)], "version string").coalesce(1)
-        .write.mode("overwrite").json(f"{path.rstrip('/')}/_current"))
+        .write.mode("append").json(f"{path.rstrip('/')}/_current"))
     return version
 
 
 def read_version(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a versioned table."""
-    version = spark.read.schema("version string").json(f"{path.rstrip('/')}/_current").first()[0]
+    """The current version of a versioned table: the newest one with a pointer."""
+    pointers = spark.read.schema("version string").json(f"{path.rstrip('/')}/_current")
+    version = pointers.agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{path.rstrip('/')}/{version}")
