@@ -63,6 +63,8 @@ LANDED = {
         "score bigint, created double, land_date date, fetched_at timestamp"
     ),
 }
+# Later weekly charts have a table of their own.
+LANDED["recent_chart_rows"] = LANDED["chart_rows"]
 
 # Typed tables written by the load jobs.
 CHART_FIELDS = (
