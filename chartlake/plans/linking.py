@@ -16,6 +16,9 @@ from chartlake.plans.charts import (COUNTRY_WEEKLY_CHART_SQL, GLOBAL_WEEKLY_CHAR
 from chartlake.plans.forum import FORUM_TZ, drop_tombstones
 from chartlake.sources.landed import read_landed
 
+#: Days before a release, and from it on, that are compared.
+IMPACT_DAYS = 56
+
 
 def plain_name(name: Column | str) -> Column:
     """A name without quotes, in lower case, with single spaces."""
@@ -80,17 +83,22 @@ def naming_comments(comments: DataFrame, artists: DataFrame) -> DataFrame:
     return grams.join(names, "gram").select("comment_id", "artist_id").distinct()
 
 
+def dated_mentions(spark: SparkSession, root: str, artists: DataFrame) -> DataFrame:
+    """(artist_id, day) for each comment that names an artist, on the day it was written, however often it was fetched."""
+    comments = drop_tombstones(read_landed(spark, root, "forum_comments")).filter("body is not null")
+    written = comments.groupBy("comment_id").agg(F.min("created").alias("created"))
+    return (naming_comments(comments.select("comment_id", "body").distinct(), artists).join(written, "comment_id")
+            .select("artist_id", F.to_date(epoch_to_local("created", FORUM_TZ)).alias("day")))
+
+
 def artist_buzz_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Comments that name each K-pop artist and the artist's global streams, week by week.
 
     A comment counts once, in the week it was written, however often it was fetched.
     """
     artists = artist_latest(spark, root).select("id", "name")
-    comments = drop_tombstones(read_landed(spark, root, "forum_comments")).filter("body is not null")
-    written = comments.groupBy("comment_id").agg(F.min("created").alias("created"))
-    talk = (naming_comments(comments.select("comment_id", "body").distinct(), artists).join(written, "comment_id")
-            .select("artist_id", week_end(F.to_date(epoch_to_local("created", FORUM_TZ))).alias("week_end"),
-                    F.lit(1).alias("comments"), F.lit(0).cast("bigint").alias("streams")))
+    talk = dated_mentions(spark, root, artists).select(
+        "artist_id", week_end("day").alias("week_end"), F.lit(1).alias("comments"), F.lit(0).cast("bigint").alias("streams"))
     own = track_data_load(spark, root).select(F.col("id").alias("track_id"), primary_artist_id().alias("artist_id"))
     charted = (global_weekly_chart_load(spark, root).join(own, "track_id")
                .join(artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
@@ -99,6 +107,43 @@ def artist_buzz_by_week(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("comments").alias("comments"), F.coalesce(F.sum("streams"), F.lit(0)).alias("streams")))
 
 
+def comeback_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each release day of an artist does for the artist's earlier songs and for the talk about the artist.
+
+    Streams are means over the global weekly charts of the eight weeks before and after, in which a chart without such
+    a song counts as 0; they are null if a period has no chart. Comments are counted in the same periods.
+    """
+    artists = artist_latest(spark, root).select("id", "name")
+    albums = album_data_load(spark, root).select("id", "release_date", "release_date_precision", primary_artist_id().alias("artist_id"))
+    releases = (albums.filter("release_date is not null and release_date_precision = 'day'")
+                .join(artists.select(F.col("id").alias("artist_id")), "artist_id", "left_semi")
+                .select("artist_id", "release_date").distinct())
+    # One row for each day around a release, so that all that follows joins on equal days.
+    around = F.explode(F.sequence(F.date_sub("release_date", IMPACT_DAYS), F.date_add("release_date", IMPACT_DAYS - 1)))
+    days = releases.select("artist_id", "release_date", around.alias("day"))
+    is_after = F.col("day") >= F.col("release_date")
+
+    chart = global_weekly_chart_load(spark, root)
+    periods = (releases.select("release_date").distinct().select("release_date", around.alias("day"))
+               .join(chart.select(F.col("chart_date").alias("day")).distinct(), "day")
+               .groupBy("release_date").agg(F.count_if(~is_after).alias("charts_before"), F.count_if(is_after).alias("charts_after")))
+    tracks = (track_data_load(spark, root).select(F.col("id").alias("track_id"), "album_id", primary_artist_id().alias("artist_id"))
+              .join(albums.select(F.col("id").alias("album_id"), F.col("release_date").alias("released")), "album_id"))
+    charted = (chart.join(tracks, "track_id").groupBy("artist_id", "released", F.col("chart_date").alias("day"))
+               .agg(F.sum("streams").alias("streams")))
+    streams = (days.join(charted, ["artist_id", "day"]).filter("released < release_date").groupBy("artist_id", "release_date")
+               .agg(F.sum(F.when(~is_after, F.col("streams"))).alias("sum_before"), F.sum(F.when(is_after, F.col("streams"))).alias("sum_after")))
+    talk = (days.join(dated_mentions(spark, root, artists).groupBy("artist_id", "day").count(), ["artist_id", "day"])
+            .groupBy("artist_id", "release_date")
+            .agg(F.sum(F.when(~is_after, F.col("count"))).alias("comments_before"), F.sum(F.when(is_after, F.col("count"))).alias("comments_after")))
+    sides = ("before", "after")
+    mean = lambda side: F.when(F.col(f"charts_{side}") > 0, F.coalesce(f"sum_{side}", F.lit(0)) / F.col(f"charts_{side}"))
+    return (releases.join(periods, "release_date", "left").join(streams, ["artist_id", "release_date"], "left")
+            .join(talk, ["artist_id", "release_date"], "left")
+            .select("artist_id", "release_date", *[mean(side).alias(f"streams_{side}") for side in sides],
+                    *[F.coalesce(f"comments_{side}", F.lit(0)).alias(f"comments_{side}") for side in sides]))
+
+
 def market_release_reach(spark: SparkSession, root: str) -> DataFrame:
     """For each album, the countries where its tracks charted, apart by whether the album is available there."""
     tracks = track_data_load(spark, root).select("album_id", F.col("id").alias("track_id"))

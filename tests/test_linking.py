@@ -70,3 +70,22 @@ def test_buzz_holds_every_chart_week_of_the_tables(spark, sf):
     got = linking.artist_buzz_by_week(spark, sf)
     assert got.count() == got.select("artist_id", "week_end").distinct().count() > 0
     assert got.filter((F.dayofweek("week_end") != 5) | ((F.col("comments") == 0) & (F.col("streams") < 0))).isEmpty()
+
+
+def test_a_release_is_set_beside_earlier_songs_and_talk(spark, small):
+    album = lambda i, date, precision, artist="a3": dict(
+        id=i, name=i, listed_for="a1", release_date=date, release_date_precision=precision, artists=[(artist, "x")],
+        land_date=DAY, fetched_at=AT)
+    track = lambda i: dict(id=i, artists=[("a3", "Blue Sky"), ("a1", "Nova")])
+    write_landed(spark, small, "album_docs", [
+        album("old", "2019", "year"), album("new", "2024-01-05", "day"), album("twin", "2024-01-05", "day"),
+        album("far", "2030-01-01", "day"), album("other", "2024-01-05", "day", "unknown")])
+    write_landed(spark, small, "album_lookups", [dict(request_id=1, land_date=DAY, fetched_at=AT, albums=[
+        dict(id=i, name=i, tracks=dict(total=1, items=[track(t)])) for i, t in (("old", "t1"), ("new", "t2"))])])
+    name = "regional-global-weekly-2024-01-{}.csv"
+    write_landed(spark, small, "chart_rows", [
+        chart_line(name.format("04"), 1, 1, "t1", streams="70"), chart_line(name.format("11"), 1, 1, "t1", streams="100"),
+        chart_line(name.format("11"), 2, 2, "t2", streams="900"), chart_line(name.format("18"), 1, 1, "t2", streams="900")])
+    # The fixture's comments name a3 on the 4th and on the 5th, each once.
+    assert set(map(tuple, linking.comeback_impact(spark, small).collect())) == {
+        ("a3", dt.date(2024, 1, 5), 70.0, 50.0, 1, 1), ("a3", dt.date(2030, 1, 1), None, None, 0, 0)}
