@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.tables import read_table
+from chartlake.llm.tables import read_table, save
 from chartlake.llm.tokens import slices
 
 #: Consecutive words of an item that count as a passage; a shorter item counts as a whole.
@@ -119,6 +119,8 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         held = spark.sparkContext.broadcast([tuple(r) for r in own.collect()])
         kept = [c for c in docs.columns if c != "_text" or part < parts - 1]
         scanned = scanned.mapInArrow(_scanner(held, window, kept), scanned.select(*kept, *made).schema)
+        if part < parts - 1:
+            scanned = save(scanned, "scanned")  # so that no worker holds two automata at once
     return scanned
 
 
@@ -148,8 +150,8 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    scanned = _scan(docs.withColumn("_text", F.col("text")), items, WINDOW)
-    return scanned.filter(~is_contaminated(_n_hit(), F.col("_n_words"))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("_text"))  # no name in a row can clash
+    return _scan(rows, items, WINDOW).filter(~is_contaminated(_n_hit(), F.col("_n_words"))).select("row.*")
 
 
 def judge_contamination(spark: SparkSession, root: str) -> DataFrame:

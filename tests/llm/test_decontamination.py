@@ -63,3 +63,14 @@ def test_clean_rows_stay_whole(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2], rows[3]]
     assert without_benchmark(docs.drop("_hits"), items.limit(0)).count() == 5
     assert without_benchmark(docs.drop("_hits").limit(0), items).isEmpty()
+
+
+def test_passes_over_a_split_benchmark_keep_rows_with_any_names(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 100)
+    passages = [" ".join(f"{w}{i}" for i in range(15)) for w in "abcdefgh"]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    rows = [(i, p, "x", "y", 1) for i, p in enumerate([*passages, "clean text", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text string, _items string, row long")
+    kept = decontamination.without_benchmark(docs, items)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[-2:]
+    assert {tuple(r.item_ids) for r in decontamination.find_passages(docs, items).collect()} == {(), *((i,) for i in range(8))}
