@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.audio import AUDIO_8, scaled_audio
 from chartlake.functions.text import clean_text, materialized, ngrams, tokens
-from chartlake.operators.topk import top_k_per_group
+from chartlake.operators.neighbours import nearest_rows
 from chartlake.plans.catalog import audio_data_load
 from chartlake.session import shared_dir
 from chartlake.sources.landed import read_landed
@@ -73,11 +73,6 @@ def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = THRE
 
 
 NEIGHBOURS = 5
-GRID_DIMS = ["acousticness", "danceability", "energy"]
-# Starting cells hold about this many tracks on average (sized from the data), and never
-# narrower than MIN_WIDTH.
-TRACKS_PER_CELL = 64
-MIN_WIDTH = 1e-3
 
 
 def audio_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -86,62 +81,7 @@ def audio_vectors(spark: SparkSession, root: str) -> DataFrame:
     return audio.filter(F.greatest(*[F.col(c).isNull() for c in AUDIO_8]) == F.lit(False))
 
 
-def _distance(prefix_a: str, prefix_b: str) -> Column:
-    return F.sqrt(sum(((F.col(f"{prefix_a}{c}") - F.col(f"{prefix_b}{c}")) ** 2 for c in AUDIO_8), F.lit(0.0)))
-
-
 def similar_tracks_by_audio(spark: SparkSession, root: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Exact k nearest tracks of every track by Euclidean distance of scaled features.
-
-    Tracks are bucketed on a grid over three features, with cells sized from
-    the number of tracks and their spread so that a cell holds a bounded
-    number of tracks on average. A query compares
-    itself with the tracks in its own and the neighbouring cells (an
-    equi-join on cell ids); any track outside them is more than one cell
-    width away in some feature, so when the k-th distance found is below the
-    width the answer is exact. Unsettled queries repeat the search on a grid
-    twice as coarse; once a cell is wider than the spread of the data the
-    neighbourhood holds every track and all remaining queries settle.
-    """
-    shared_dir(spark)
-    vectors = audio_vectors(spark, root).cache()
-    spans = vectors.agg(F.count("*").alias("n"), *[(F.max(c) - F.min(c)).alias(c) for c in GRID_DIMS]).first()
-    if spans is None or spans["n"] == 0:
-        return spark.createDataFrame([], "track_id string, position int, neighbor_id string, distance double")
-    extents = [max(float(spans[c]), MIN_WIDTH) for c in GRID_DIMS]
-    spread = max(extents)
-    volume = extents[0] * extents[1] * extents[2]
-    pending = vectors.select("track_id")
-    parts = []
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    width = max(MIN_WIDTH, (volume * TRACKS_PER_CELL / spans["n"]) ** (1.0 / len(GRID_DIMS)))
-    while True:
-        covers_all = width > spread
-        cell = [F.floor(F.col(c) / F.lit(width)).cast("bigint") for c in GRID_DIMS]
-        tracks = vectors.select(*[x.alias(f"g{i}") for i, x in enumerate(cell)], "track_id", *AUDIO_8)
-        queries = vectors.join(pending, "track_id", "left_semi").select(
-            F.col("track_id").alias("q_id"), *[F.col(c).alias(f"q_{c}") for c in AUDIO_8],
-            *[x.alias(f"c{i}") for i, x in enumerate(cell)])
-        for i in range(len(GRID_DIMS)):
-            queries = queries.withColumn(f"c{i}", F.explode(F.transform(offsets, _shifted(f"c{i}"))))
-        cand = (queries.join(tracks, [F.col(f"c{i}") == F.col(f"g{i}") for i in range(len(GRID_DIMS))])
-                .filter(F.col("q_id") != F.col("track_id"))
-                .select("q_id", F.col("track_id").alias("neighbor_id"), _distance("q_", "").alias("distance")))
-        top = top_k_per_group(cand, ["q_id"], [F.col("distance").asc(), F.col("neighbor_id").asc()], k)
-        if covers_all:
-            parts.append(top.checkpoint(eager=True))
-            break
-        stats = top.groupBy("q_id").agg(F.count("*").alias("n"), F.max("distance").alias("kth"))
-        ok = stats.filter((F.col("n") == k) & (F.col("kth") < F.lit(width))).select("q_id")
-        done = top.join(ok, "q_id", "left_semi").checkpoint(eager=True)
-        parts.append(done)
-        pending = pending.join(done.select(F.col("q_id").alias("track_id")), "track_id", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        width *= 2
-    vectors.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("q_id").alias("track_id"), F.col("position").cast("int").alias("position"),
-                      "neighbor_id", "distance")
+    """Exact k nearest tracks of every track by Euclidean distance of scaled features, ties by id."""
+    near = nearest_rows(audio_vectors(spark, root), "track_id", AUDIO_8, k)
+    return near.select("track_id", F.col("position").cast("int").alias("position"), "neighbor_id", "distance")
