@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from chartlake.operators import graph
 from chartlake.plans import network
 from tests.conftest import assert_same_rows
 
@@ -82,3 +83,18 @@ def test_triangle_on_built_graph(spark):
     e = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("c", "d"), ("b", "d")], "src string, dst string")
     got = {r["id"]: r["triangles"] for r in triangle_counts(v, e).collect()}
     assert got == {"a": 1, "b": 2, "c": 2, "d": 1, "e": 0}
+
+
+def test_pagerank_sends_no_scores_through_broadcasts(spark, monkeypatch):
+    plans, persist = [], graph._persist_round
+
+    def watched(df):
+        out = persist(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "_persist_round", watched)
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "src string, dst string, w long")
+    assert graph.weighted_pagerank(vertices, edges, tol=1e-2).count() == 3
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
