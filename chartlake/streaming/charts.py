@@ -25,6 +25,8 @@ from chartlake.session import exists
 from chartlake.sinks.tables import read_version, write_version
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+# Chart dates whose files one task writes. Charts are many and small, so tasks by size would be too few.
+DAYS_PER_TASK = 16
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -34,8 +36,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_files: i
     return reader.parquet(landing_dir)
 
 
-def _write_dynamic(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partitions).parquet(path)
+def _write_dynamic(df: DataFrame, path: str, partitions: list[str], tasks: int) -> None:
+    df.repartition(tasks, *partitions).write.mode("overwrite").options(**DYNAMIC).partitionBy(*partitions).parquet(path)
 
 
 def apply_chart_batch(batch: DataFrame, batch_id: int, warehouse: str, markets: DataFrame) -> None:
@@ -43,17 +45,21 @@ def apply_chart_batch(batch: DataFrame, batch_id: int, warehouse: str, markets:
     spark = batch.sparkSession
     store = f"{warehouse}/_landed_lines"
     keyed = batch.withColumn("chart_day", file_date("file_name"))
-    keyed.write.mode("overwrite").partitionBy("chart_day").parquet(f"{store}/batch={batch_id}")
+    # A folder per month: one per day would be most of the work of a batch that brings many charts.
+    (keyed.withColumn("month", F.date_format("chart_day", "yyyy-MM")).write.mode("overwrite").partitionBy("month")
+     .parquet(f"{store}/batch={batch_id}"))
     days = [r["chart_day"] for r in keyed.select("chart_day").distinct().collect() if r["chart_day"] is not None]
     if not days:
         return
-    lines = (spark.read.schema(f"{LANDED['chart_rows']}, batch bigint, chart_day date").parquet(store)
-             .filter(F.col("chart_day").isin(days)).drop("batch", "chart_day"))
-    _write_dynamic(global_weekly_chart(global_weekly_kept(lines)), f"{warehouse}/global_weekly_chart", ["chart_date"])
+    months = sorted({f"{day:%Y-%m}" for day in days})
+    lines = (spark.read.schema(f"{LANDED['chart_rows']}, chart_day date, batch bigint, month string").parquet(store)
+             .filter(F.col("month").isin(months) & F.col("chart_day").isin(days)).drop("batch", "month", "chart_day"))
+    tasks = -(-len(days) // DAYS_PER_TASK)
+    _write_dynamic(global_weekly_chart(global_weekly_kept(lines)), f"{warehouse}/global_weekly_chart", ["chart_date"], tasks)
     _write_dynamic(country_weekly_chart(country_weekly_kept(lines, markets)),
-                   f"{warehouse}/country_weekly_chart", ["chart_date", "country_code"])
+                   f"{warehouse}/country_weekly_chart", ["chart_date", "country_code"], tasks)
     yearly = global_yearly_chart(global_daily_kept(lines)).withColumn("chart_day", F.to_date("chart_date"))
-    _write_dynamic(yearly, f"{warehouse}/global_yearly_chart", ["chart_day"])
+    _write_dynamic(yearly, f"{warehouse}/global_yearly_chart", ["chart_day"], tasks)
 
 
 def ingest_chart_files(spark: SparkSession, landing_dir: str, markets_root: str, warehouse: str,
