@@ -8,7 +8,8 @@ pair that meets in several lists is counted in the first. Pairs with enough matc
 
 Groups are found without comparing all their members: each set is compared with a few heads of the lists where it
 stands, in turns that go on while they settle half of the pairs that are still open. Of what is left then, sets that
-have enough shingles in common with any others are compared pair by pair.
+have enough shingles in common with any others are compared pair by pair, first by bitmaps that tell how many shingles
+at least only one of the two has.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ COORDINATES = 32
 MATCHES = 16
 #: Heads with which a set is compared in one turn.
 HEADS = 3
+#: 64-bit words of a set's bitmap.
+BITMAP_WORDS = 16
 #: Shingles hashed at once, so that long texts take little memory.
 AT_ONCE = 4096
 MULTIPLIERS = np.array([xxh3_64_intdigest(str(i)) | 1 for i in range(COORDINATES)], np.uint64)
@@ -47,6 +50,15 @@ def signature(own: np.ndarray) -> np.ndarray:
     return (np.arange(COORDINATES) << 32) | (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def bitmap(own: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of a set flips one of; what two sets share flips the same ones in both.
+
+    So two sets' bitmaps differ in no more bits than there are shingles that only one of them has.
+    """
+    flips = np.bincount((own * MULTIPLIERS[0] >> np.uint64(32)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest, size and signature of each document's set."""
     for batch in slices(batches):
@@ -58,20 +70,21 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and shingles of each text."""
+    """The digest, shingles and bitmap of each text."""
     for batch in slices(batches):
         own = [shingles(text) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s.tobytes()) for s in own]),
-                                          pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))], ["own_set", "own"])
+                                          pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64())),
+                                          pa.array([bitmap(s) for s in own], pa.list_(pa.int64()))], ["own_set", "own", "bitmap"])
 
 
 def _whole_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
-    """(node, own): the shingles of each set that is entered in a list, made anew from one text of each."""
+    """(node, own, bitmap): the shingles of each set that is entered in a list, made anew from one text of each."""
     wanted = save(sets.join(postings.select("node").distinct(), "node").select("node", "own_set", F.col("doc_id").alias("id")),
                   "wanted")
     texts = docs.join(wanted.select("id").distinct(), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
-    return save(texts.mapInArrow(_whole, "own_set binary, own array<bigint>").join(wanted, "own_set")
-                .dropDuplicates(["node"]).select("node", "own"), "whole-sets")
+    return save(texts.mapInArrow(_whole, "own_set binary, own array<bigint>, bitmap array<bigint>").join(wanted, "own_set")
+                .dropDuplicates(["node"]).select("node", "own", "bitmap"), "whole-sets")
 
 
 def _confirmed(pairs: DataFrame, whole: DataFrame) -> DataFrame:
@@ -91,6 +104,12 @@ def _matching(a: str, b: str) -> Column:
     return F.size(F.array_intersect(a, b)) >= MATCHES
 
 
+def _not_too_different(a: str, b: str, sizes: Column) -> Column:
+    """Whether two sets can be similar by their bitmaps; ``sizes`` is the sum of their sizes."""
+    apart = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(BITMAP_WORDS))
+    return (100 + SIMILARITY) * apart <= (100 - SIMILARITY) * sizes
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     """(key, node, n, common, keys): the lists in which each set is entered (``keys``, its rarest first), a row for each.
 
@@ -178,13 +197,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             break
 
     open_ = save(open_.join(_shared_sizes(whole, open_), "node").filter(100 * F.col("shared") >= SIMILARITY * F.col("n"))
-                 .join(signatures, "node"), "open-signatures")
-    one, other = (open_.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "shared", "label", "keys", "signature")])
+                 .join(signatures, "node").join(whole.select("node", "bitmap"), "node"), "open-signatures")
+    carried = ("node", "n", "shared", "label", "keys", "signature", "bitmap")
+    one, other = (open_.select("key", *[F.col(c).alias(f"{side}_{c}") for c in carried])
                   for side in "ab")
     enough = (100 + SIMILARITY) * F.least("a_shared", "b_shared") >= SIMILARITY * (F.col("a_n") + F.col("b_n"))
     first_list = F.get(F.array_intersect("a_keys", "b_keys"), F.lit(0)) == F.col("key")
     rest = (one.join(other, "key")
             .filter((F.col("a_label") < F.col("b_label")) & enough & _similar_sizes("a_n", "b_n"))
+            .filter(_not_too_different("a_bitmap", "b_bitmap", F.col("a_n") + F.col("b_n")))
             .filter(first_list & _matching("a_signature", "b_signature"))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
     tried = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))

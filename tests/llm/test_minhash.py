@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chartlake.llm import minhash
 from chartlake.llm.minhash import COORDINATES, similar_documents, signature
 
 
@@ -72,3 +73,25 @@ def test_signatures_agree_as_often_as_sets_do():
         matches.append((signature(pool[:215]) == signature(pool[15:])).sum())  # 200 of 230 in common
     assert abs(np.mean(matches) / COORDINATES - 200 / 230) < 0.02
     assert np.std(matches) < 1.15 * np.sqrt(COORDINATES * 200 / 230 * 30 / 230)
+
+
+def test_texts_that_are_not_quite_similar_are_told_apart_before_their_sets_are_compared(spark, monkeypatch):
+    # Made-up texts: one of 150 words in 40 versions, each with two words of its own.
+    rng = random.Random(5)
+    rows = []
+    for doc in range(40):
+        words = [f"w{i}" for i in range(150)]
+        for place in rng.sample(range(5, 145), 2):
+            words[place] = f"own{doc}x{place}"
+        rows.append((doc, " ".join(words)))
+    compared, save = {}, minhash.save
+
+    def counted(df, purpose):
+        written = save(df, purpose)
+        compared[purpose] = written.count()
+        return written
+
+    monkeypatch.setattr(minhash, "save", counted)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(tuple(r) for r in got.collect()) == expected(rows)
+    assert compared["other-pairs"] < 80
