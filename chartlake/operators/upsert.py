@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Parts into which the rows of each key are dealt when they meet its deletions.
+PARTS_OF_A_KEY = 16
+
 
 def repeated_keys(batch: DataFrame, key: str, batch_cols: list[str] | None = None) -> DataFrame:
     """Keys occurring more than once (per batch when ``batch_cols`` is given)."""
@@ -45,7 +48,8 @@ def replay_loads(rows: DataFrame, key: str, order: Column, mode: str = "repeated
 
     ``order`` is a sortable column identifying the batch of each row (for
     example a struct of date and listing rank). A row survives unless a
-    strictly later batch deletes its key.
+    strictly later batch deletes its key. One key may hold a large share of all
+    rows, so they are dealt to several tasks.
     """
     stamped = rows.withColumn("_batch", order)
     if mode == "repeated":
@@ -55,7 +59,9 @@ def replay_loads(rows: DataFrame, key: str, order: Column, mode: str = "repeated
         deleting = stamped.groupBy(key).agg(F.max("_batch").alias("_last_delete"))
     else:
         raise ValueError(f"unknown upsert mode {mode!r}")
-    kept = (stamped.join(deleting, key, "left")
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS_OF_A_KEY)).cast("int")
+    each_part = F.explode(F.sequence(F.lit(0), F.lit(PARTS_OF_A_KEY - 1)))
+    kept = (stamped.withColumn("_part", part).join(deleting.withColumn("_part", each_part), [key, "_part"], "left")
             .filter(F.col("_last_delete").isNull() | F.col(key).isNull()
                     | (F.col("_batch") >= F.col("_last_delete"))))
-    return kept.drop("_batch", "_last_delete")
+    return kept.drop("_batch", "_last_delete", "_part")

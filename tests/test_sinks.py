@@ -83,3 +83,18 @@ def test_chart_csv_round_trip(spark, tmp_path):
                                              ("source", "string"), ("previous_rank", "string")], null_value="\\N").first()
     assert named["source"] is None and named["previous_rank"] == ""
     assert named["streams"] == "10.0" and named["rank"] == 1 and named["days"] is None
+
+
+def test_the_rows_of_one_key_are_replayed_by_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(2000).select(F.when(F.col("id") >= 0, "k").alias("k"), (F.col("id") % 2).alias("batch"), "id")
+        kept = replay_loads(rows, "k", F.col("batch")).select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r["id"] for r in kept) == list(range(1, 2000, 2))
+    assert len({r["task"] for r in kept}) > 1
