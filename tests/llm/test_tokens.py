@@ -14,7 +14,7 @@ from chartlake.llm.packing import cut, fullest, pack, pack_documents
 from chartlake.llm.tables import default_tokenizer
 from chartlake.llm.token_counts import count_tokens
 from chartlake.llm.token_files import read_token_files, token_offsets, write_token_files
-from chartlake.llm.tokens import Memo, encoder
+from chartlake.llm.tokens import ByteLevelEncoder, Memo, encoder
 
 PATH = default_tokenizer("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
@@ -48,6 +48,23 @@ def test_chunks_encoded_together_stay_apart():
             np.array(LIBRARY.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in some]
 
 
+def test_words_with_symbols_behind_are_encoded_once():
+    own, words, others = ByteLevelEncoder(PATH), [], []
+    encode_words, encode_others = own._encode_words, own._encode_others
+    own._encode_words = lambda some: words.extend(some) or encode_words(some)
+    own._encode_others = lambda some: others.extend(some) or encode_others(some)
+    texts = ["red red. red, red!\nred\nred?", "Ünal's red..."]
+    assert own.encode(texts) == [np.array(LIBRARY.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.count(" red") == 1 and others == ["Ünal's"]
+
+
+def test_plain_letters_and_symbols_end_pre_tokens():
+    texts = [f"{space}{letter}{symbol}{letter}{symbol}" for space in ("", " ", "\n", "\n ", "\n\n")
+             for letter in map(chr, range(0x41, 0x250)) for symbol in ("", "'", "_.")]
+    assert encoder(PATH).encode(texts) == [
+        np.array(found.ids, "<u4").tobytes() for found in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         encoder(os.path.join(os.path.dirname(PATH), "word_bpe_49k.json"))
