@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from chartlake.llm.jaccard_join import shingles
+from chartlake.llm.jaccard_join import bitmap, shingles
 from chartlake.llm.tables import read_table, save
 from chartlake.llm.tokens import slices
 from chartlake.operators.graph import connected_components
@@ -50,15 +50,6 @@ def signature(own: np.ndarray) -> np.ndarray:
     return (np.arange(COORDINATES) << 32) | (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def bitmap(own: np.ndarray) -> np.ndarray:
-    """Bits that each shingle of a set flips one of; what two sets share flips the same ones in both.
-
-    So two sets' bitmaps differ in no more bits than there are shingles that only one of them has.
-    """
-    flips = np.bincount((own * MULTIPLIERS[0] >> np.uint64(32)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
-    return np.packbits(flips & 1).view(np.int64)
-
-
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest, size and signature of each document's set."""
     for batch in slices(batches):
@@ -75,7 +66,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [shingles(text) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s.tobytes()) for s in own]),
                                           pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64())),
-                                          pa.array([bitmap(s) for s in own], pa.list_(pa.int64()))], ["own_set", "own", "bitmap"])
+                                          pa.array([bitmap(s, BITMAP_WORDS) for s in own], pa.list_(pa.int64()))], ["own_set", "own", "bitmap"])
 
 
 def _whole_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
